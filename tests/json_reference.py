@@ -219,3 +219,33 @@ def pairs(text, channels=CHANNELS, shared="utrine"):
         if hr is not None and uterine is not None:
             out.append((ch, hr, uterine, start))
     return out
+
+
+def reply_accepted(status, body) -> bool:
+    if status is None or not (200 <= status <= 299):
+        return False
+    ok, obj = loads_first(body)
+    return ok and body != "" and isinstance(obj, _Obj)
+
+
+def failure_reason(status, body):
+    if status is None:
+        return "no_answer"
+    if not (200 <= status <= 299):
+        return "http_error"
+    if not reply_accepted(status, body):
+        return "not_an_object"
+    return None
+
+
+def stamp(body, key, millis) -> str:
+    """The answer with ``key`` set to ``millis``: replaced in place, else appended."""
+    _, obj = loads_first(body)
+    out = _Obj(obj)
+    for i, (k, _) in enumerate(out):
+        if k == key:
+            out[i] = (k, None if millis is None else _Num(str(millis)))
+            break
+    else:
+        out.append((key, None if millis is None else _Num(str(millis))))
+    return render(out)

@@ -49,6 +49,34 @@ def code_text_sql(raw: str, leaf: str) -> str:
     )
 
 
+def distinct_entries(entries: Column) -> Column:
+    """Collapse repeated keys of a map's entries: first position, last value.
+
+    ``from_json`` into a MAP keeps every occurrence of a repeated key, while the
+    producers' JSON library keeps one entry per key where it first appeared,
+    holding the last value. The quadratic pass only runs when a key repeats.
+    """
+    keys = F.transform(entries, lambda e: e["key"])
+    kept = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
+    collapsed = F.transform(
+        kept,
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            F.element_at(F.filter(entries, lambda x: x["key"] == e["key"]), -1)["value"].alias("value"),
+        ),
+    )
+    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), entries).otherwise(collapsed)
+
+
+def distinct_entries_sql(entries: str) -> str:
+    """SQL form of :func:`distinct_entries`."""
+    return (
+        f"IF(size(array_distinct(transform({entries}, e -> e.key))) = size({entries}), {entries}, "
+        f"transform(filter({entries}, (e, i) -> array_position(transform({entries}, k -> k.key), e.key) = i + 1), "
+        f"e -> named_struct('key', e.key, 'value', element_at(filter({entries}, x -> x.key = e.key), -1).value)))"
+    )
+
+
 def message_variant(text: Column) -> Column:
     """Strict VARIANT parse of a message; NULL when the text is not valid JSON."""
     return F.try_parse_json(text)
@@ -111,7 +139,7 @@ def components(fields: str, variant: str) -> Column:
         f"(p, e) -> {_element_sql('p', 'e')})"
     )
     from_object = (
-        f"transform(map_entries(from_json({raw}, 'map<string,{ELEMENT_DDL}>')), "
+        f"transform({distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,{ELEMENT_DDL}>'))")}, "
         f"kv -> {_element_sql('kv.value', f'element_at({var_map}, kv.key)')})"
     )
     return F.expr(
