@@ -93,10 +93,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return drop_internal(checked.where(F.col("error").isNotNull()))
 
 
+def start_time_text() -> Column:
+    """JSON text of ``kafka_start_time`` of a checked frame (valid for accepted rows)."""
+    return J.field_text(_F, _V, "kafka_start_time")
+
+
 def parse_checked(accepted: DataFrame) -> DataFrame:
     """Add ``start_time``, ``incoming_receive_time`` and ``component`` to accepted rows."""
     return drop_internal(
-        accepted.withColumn("start_time", J.field_text(_F, _V, "kafka_start_time"))
+        accepted.withColumn("start_time", start_time_text())
         .withColumn("incoming_receive_time", J.field_text(_F, _V, "kafka_receive_time"))
         .withColumn("component", J.components(_F, _V))
     )
