@@ -1,0 +1,71 @@
+"""The Spark jobs against a plain-Python statement of the rules, on whole tables."""
+
+from __future__ import annotations
+
+import json_reference as ref
+import pytest
+
+from tocoline.plans import replies as RP
+from tocoline.plans import scoring as S
+
+STAMP_KEYS = {
+    "fhr1": "Prediction_Received_FHR1_Time",
+    "fhr2": "Prediction_Received_FHR2_Time",
+    "fhr3": "Prediction_Received_FHR3_Time",
+    "fhr4": "Prediction_Received_FHR4_Time",
+}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_validation_parse_and_pairs_match_the_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    texts = {
+        (r.partition, r.offset): r.value_text
+        for r in S.decode_values(spark, folder).collect()
+    }
+    errors = {(r.partition, r.offset): r.error for r in S.validate_messages(spark, folder).collect()}
+    assert errors == {k: ref.validate(t) for k, t in texts.items()}
+
+    parsed = {
+        (r.partition, r.offset): (r.start_time, None if r.component is None else [tuple(c) for c in r.component])
+        for r in S.parse_messages(spark, folder).collect()
+    }
+    expected = {k: ref.parse(t) for k, t in texts.items() if ref.validate(t) is None}
+    assert parsed == expected
+
+    pairs = sorted(
+        (r.partition, r.offset, r.channel, r.hr, r.uterine, r.kafka_start_time)
+        for r in S.split_channels(spark, folder).collect()
+    )
+    records = S.decoded(spark, folder).select("partition", "offset", "value_text").collect()
+    expected_pairs = sorted(
+        (r.partition, r.offset, *p)
+        for r in records
+        if ref.validate(r.value_text) is None
+        for p in ref.pairs(r.value_text)
+    )
+    assert pairs == expected_pairs
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stamped_answers_and_failures_match_the_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    raw = {r.reply_id: r for r in RP.replies_table(spark, folder).collect()}
+    got = {r.reply_id: r.response for r in RP.stamp_responses(spark, folder).collect()}
+    expected = {
+        i: ref.stamp(r.body, STAMP_KEYS[r.channel], r.answered_ms)
+        for i, r in raw.items()
+        if ref.reply_accepted(r.status, r.body)
+    }
+    assert got == expected
+    failures = {r.reply_id: r.reason for r in RP.reply_failures(spark, folder).collect()}
+    assert failures == {
+        i: ref.failure_reason(r.status, r.body) for i, r in raw.items() if ref.failure_reason(r.status, r.body)
+    }
+
+
+def test_log_lines_start_with_the_channel_label(spark, small):
+    lines = RP.log_results(spark, small).collect()
+    assert lines
+    for r in lines:
+        assert r.line.startswith(r.channel.upper() + " response data: {")

@@ -127,3 +127,100 @@ def validation_error_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.max("timestamp").alias("last_seen"),
         )
     )
+
+
+# DuckDB SQL stating what dedupe_records returns.
+RECORDS_WITH_COPY_COUNTS_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "offset",
+       any_value("timestamp") AS "timestamp", any_value(timestampType) AS timestampType,
+       count(*) AS copies
+FROM monitor_records
+GROUP BY topic, "partition", "offset"
+"""
+
+# DuckDB SQL stating what drop_retried_messages returns.
+RECORDS_WITHOUT_RETRIES_SQL = """
+WITH once AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+  FROM monitor_records WHERE topic = 'ctg.monitor.raw'
+)
+SELECT "partition", min("offset") AS "offset", key, value,
+       arg_min("timestamp", "offset") AS "timestamp", count(*) - 1 AS retries
+FROM once
+GROUP BY "partition", key, value
+"""
+
+# DuckDB SQL stating what partition_load returns.
+PARTITION_LOAD_SQL = """
+WITH once AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key,
+         any_value(coalesce(octet_length(value), 0)) AS len, count(*) AS copies,
+         min("timestamp") AS ts
+  FROM monitor_records GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", sum(copies)::BIGINT AS rows, count(*) AS records,
+       sum(len)::BIGINT AS value_bytes, count(DISTINCT key) AS keys,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM once GROUP BY topic, "partition"
+"""
+
+# DuckDB SQL stating what offset_gaps returns.
+MISSING_OFFSET_RUNS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM monitor_records),
+n AS (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM o
+)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+# DuckDB SQL stating what consumer_lag returns.
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT "partition", max("offset") + 1 AS end_offset
+  FROM monitor_records WHERE topic = 'ctg.monitor.raw' GROUP BY "partition"
+),
+groups AS (SELECT DISTINCT group_id FROM offset_commits),
+ranked AS (
+  SELECT group_id, "partition", committed_offset, committed_at,
+         row_number() OVER (PARTITION BY group_id, "partition"
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM offset_commits WHERE topic = 'ctg.monitor.raw'
+)
+SELECT g.group_id, e."partition", e.end_offset, r.committed_offset,
+       e.end_offset - coalesce(r.committed_offset, 0) AS lag, r.committed_at AS last_commit_at
+FROM groups g CROSS JOIN ends e
+LEFT JOIN ranked r ON r.group_id = g.group_id AND r."partition" = e."partition" AND r.rn = 1
+"""
+
+# DuckDB SQL stating what offset_resets returns.
+BACKWARD_COMMITS_SQL = """
+WITH c AS (
+  SELECT DISTINCT group_id, topic, "partition", committed_at, committed_offset FROM offset_commits
+),
+l AS (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                         ORDER BY committed_at, committed_offset) AS previous_offset
+  FROM c
+)
+SELECT group_id, topic, "partition", committed_at, committed_offset, previous_offset,
+       previous_offset - committed_offset AS rewind
+FROM l WHERE committed_offset < previous_offset
+"""
+
+# DuckDB SQL stating what resume_from_commits returns (group ctg-scorer).
+RECORDS_AFTER_LAST_COMMIT_SQL = """
+WITH ranked AS (
+  SELECT "partition", committed_offset,
+         row_number() OVER (PARTITION BY "partition" ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM offset_commits WHERE group_id = 'ctg-scorer' AND topic = 'ctg.monitor.raw'
+)
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp",
+       coalesce(l.committed_offset, 0) AS resume_offset
+FROM monitor_records r
+LEFT JOIN ranked l ON l."partition" = r."partition" AND l.rn = 1
+WHERE r.topic = 'ctg.monitor.raw' AND r."offset" >= coalesce(l.committed_offset, 0)
+"""

@@ -69,3 +69,15 @@ def numeric_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
 def reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of plain numeric readings per channel."""
     return T.reading_quantiles(checked(spark, folder))
+
+
+# DuckDB SQL stating what top_devices returns.
+TOP_DEVICES_SQL = """
+WITH once AS (
+  SELECT DISTINCT "partition", "offset", key FROM monitor_records WHERE topic = 'ctg.monitor.raw'
+),
+d AS (SELECT decode(key) AS device, count(*) AS records FROM once WHERE key IS NOT NULL GROUP BY key)
+SELECT row_number() OVER (ORDER BY records DESC, device) AS rank, device, records,
+       records / (SELECT count(*) FROM once) AS share
+FROM d ORDER BY records DESC, device LIMIT 10
+"""

@@ -130,3 +130,12 @@ def duplicate_answers(spark: SparkSession, folder: str) -> DataFrame:
 def chosen_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Per request key, the answer the job keeps (latest usable one)."""
     return P.chosen_answers(stamped_replies(spark, folder))
+
+
+# DuckDB SQL stating what reply_status_summary returns.
+REPLIES_PER_STATUS_SQL = """
+SELECT channel, status, count(*) AS replies,
+       count(DISTINCT topic || '/' || "partition" || '/' || "offset") AS requests,
+       count(DISTINCT endpoint) AS endpoints
+FROM service_replies GROUP BY channel, status
+"""

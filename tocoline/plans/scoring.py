@@ -179,3 +179,26 @@ def backfill_time_range(
     decoded_range = M.decode_values(records)
     parsed = M.parse_messages(decoded_range, on_error=on_error)
     return M.build_requests(M.split_channels(M.stamp_received(parsed))).select(*PAIRS, "payload")
+
+
+def payload_size_stats(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+    """Per channel: number and length (in characters) of request texts, and how many exceed 1000."""
+    size = F.char_length("payload")
+    return (
+        request_rows(spark, folder, on_error)
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.avg(size).alias("mean_chars"),
+            F.max(size).cast("int").alias("max_chars"),
+            F.sum((size > 1000).cast("bigint")).alias("over_1000"),
+        )
+    )
+
+
+# DuckDB SQL stating what read_topic returns.
+INPUT_TOPIC_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM monitor_records
+WHERE topic = 'ctg.monitor.raw'
+"""
