@@ -13,9 +13,7 @@ pushed through it.
 from __future__ import annotations
 
 import http.client
-import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
@@ -33,10 +31,6 @@ SCORED_FIELDS = [
 ]
 
 
-def now_ms() -> int:
-    return time.time_ns() // 1_000_000
-
-
 class HttpTransport:
     """HTTP POST with a timeout, reusing one connection per host and thread."""
 
@@ -88,18 +82,24 @@ def score_requests(
     ``addPyFile`` or as a wheel).
     """
     schema = T.StructType(list(routed.schema.fields) + SCORED_FIELDS)
+    headers = dict(HEADERS)
 
+    # Self-contained (standard library and closure only) so tasks need nothing
+    # but the transport factory importable.
     def run(batches: Iterator) -> Iterator:
+        import time as clock
+        from concurrent.futures import ThreadPoolExecutor
+
         transport = transport_factory()
 
         def post(item):
             target, body = item
-            sent = now_ms()
+            sent = clock.time_ns() // 1_000_000
             try:
-                status, text = transport(target, body, dict(HEADERS))
+                status, text = transport(target, body, dict(headers))
             except Exception:
                 return None, None, sent, None
-            return status, text, sent, now_ms()
+            return status, text, sent, clock.time_ns() // 1_000_000
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, max_in_flight)) as pool:
