@@ -10,15 +10,40 @@ _SCHEMAS = {
     "monitor_records": RECORD_SCHEMA,
 }
 
+# Feed tables whose rows carry JSON text to parse; the rest are small
+# configuration or commit logs.
+FEED_TABLES = {"monitor_records", "service_replies", "landed_lines"}
+
+# Session setting: spread a feed table read in fewer splits than the session has
+# cores (set to "false" to keep the scan's own partitioning).
+SPREAD_SETTING = "tocoline.spreadSmallInputs"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``partitions`` tasks (default: all cores).
+
+    Parsing JSON is CPU-bound: a file written as one row group is otherwise one
+    task. Inputs already split into at least that many partitions, as any large
+    input is, are returned unchanged, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    target = partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; known tables use their declared schema."""
     reader = spark.read
     schema = _SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if name in FEED_TABLES and spark.conf.get(SPREAD_SETTING, "true") == "true":
+        df = spread(df)
+    return df
