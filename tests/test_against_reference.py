@@ -69,3 +69,68 @@ def test_log_lines_start_with_the_channel_label(spark, small):
     assert lines
     for r in lines:
         assert r.line.startswith(r.channel.upper() + " response data: {")
+
+
+def _unique_texts(spark, folder):
+    from tocoline.plans import monitoring
+
+    rows = monitoring.unique_records(spark, folder).collect()
+    out = []
+    for r in rows:
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace")
+        key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        out.append((key, text))
+    return out
+
+
+def test_device_completeness_matches_the_rules(spark, odd):
+    from tocoline.plans import monitoring
+
+    expected = {}
+    for device, text in _unique_texts(spark, odd):
+        row = expected.setdefault(device, [0, 0, 0, 0, 0, 0])
+        row[0] += 1
+        if ref.validate(text) is None:
+            row[1] += 1
+            _, comps = ref.parse(text)
+            if comps and any(c[0] == "utrine" for c in comps):
+                row[2] += 1
+            for ch, *_ in ref.pairs(text):
+                row[3 + ["fhr1", "fhr2", "fhr3"].index(ch)] += 1
+    got = {r[0]: list(r[1:]) for r in monitoring.device_completeness(spark, odd).collect()}
+    assert got == expected
+
+
+def test_code_census_and_reading_shapes_match_the_rules(spark, odd):
+    import collections
+
+    from tocoline.plans import monitoring
+
+    elements, records, shapes = collections.Counter(), collections.Counter(), {}
+    for _, text in _unique_texts(spark, odd):
+        if ref.validate(text) is not None:
+            continue
+        _, comps = ref.parse(text)
+        for code in {c[0] for c in comps or []}:
+            records[code] += 1
+        for c in comps or []:
+            elements[c[0]] += 1
+        last = {}
+        for code, hr, value in comps or []:
+            if code in ("fhr1", "fhr2", "fhr3"):
+                last[code] = hr
+            if code == "utrine":
+                last[code] = value
+        for ch, reading in last.items():
+            ok, v = ref.loads_first(reading)
+            kind = (
+                "null" if v is None else "boolean" if isinstance(v, bool) else "string" if isinstance(v, str)
+                else "object" if isinstance(v, ref._Obj) else "array" if isinstance(v, list)
+                else "integer" if v.is_integer else "decimal"
+            )
+            n, longest = shapes.get((ch, kind), (0, 0))
+            shapes[(ch, kind)] = (n + 1, max(longest, len(reading)))
+    census = {r["code"]: (r["elements"], r["records"]) for r in monitoring.code_census(spark, odd).collect()}
+    assert census == {c: (elements[c], records[c]) for c in elements}
+    got = {(r["channel"], r["kind"]): (r["readings"], r["max_chars"]) for r in monitoring.reading_shape_census(spark, odd).collect()}
+    assert got == shapes

@@ -117,3 +117,31 @@ def test_versioned_merge_replay_changes_nothing(spark, tmp_path):
     TB.merge_versioned(spark, table, a, 1, SS.merge_buckets)
     TB.merge_versioned(spark, table, a, 1, SS.merge_buckets)  # batch 1 replayed
     assert TB.read_versioned(spark, table).first()["records"] == 4
+
+
+def test_topic_read_as_a_stream_equals_the_table(spark, small, tmp_path):
+    from tocoline.sources.records import read_archive
+
+    source = str(tmp_path / "source")
+    records = scoring.topic_records(spark, small)
+    TB.stage_archive(records, source, 4)
+    stream = read_archive(spark, source, streaming=True, max_files_per_trigger=1)
+    query = (
+        stream.writeStream.format("memory").queryName("topic_replay")
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    streamed = collections.Counter(tuple(r) for r in spark.table("topic_replay").select(*cols).collect())
+    assert streamed == _multiset(scoring.read_topic(spark, small), cols)
+
+
+def test_kafka_source_is_declared_with_the_record_schema(spark):
+    from tocoline.sources.records import RECORD_COLUMNS, read_topic
+
+    try:
+        df = read_topic(spark, "broker:9092", starting_offsets="earliest")
+    except Exception as error:  # the Kafka connector is an optional package
+        assert "kafka" in str(error).lower()
+    else:
+        assert df.columns == RECORD_COLUMNS

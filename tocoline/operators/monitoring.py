@@ -67,22 +67,20 @@ def late_messages(checked: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
 
 
 def record_flags(checked: DataFrame) -> DataFrame:
-    """Per record: accepted, shared reading found, and a pair flag per channel."""
-    parsed = M.parse_checked(checked.where(F.col("error").isNull()))
+    """Per record, in one pass: accepted, shared reading found, and a pair flag per channel.
+
+    Components are derived for every row and only count when the record is
+    accepted, so accepted and rejected records need no separate branches.
+    """
+    parsed = M.parse_checked(checked)
     comp = F.col("component")
-    uterine = J.last_field(comp, SHARED_CODE, SHARED_FIELD)
+    accepted = F.col("error").isNull()
+    uterine = accepted & J.last_field(comp, SHARED_CODE, SHARED_FIELD).isNotNull()
     flags = [
-        (uterine.isNotNull() & J.last_field(comp, ch, READING_FIELD).isNotNull()).alias(f"{ch}_pair")
+        (uterine & J.last_field(comp, ch, READING_FIELD).isNotNull()).alias(f"{ch}_pair")
         for ch in CHANNEL_CODES
     ]
-    accepted = parsed.select("key", F.lit(True).alias("accepted"), uterine.isNotNull().alias("with_utrine"), *flags)
-    rejected = M.drop_internal(checked.where(F.col("error").isNotNull())).select(
-        "key",
-        F.lit(False).alias("accepted"),
-        F.lit(False).alias("with_utrine"),
-        *[F.lit(False).alias(f"{ch}_pair") for ch in CHANNEL_CODES],
-    )
-    return accepted.unionByName(rejected)
+    return parsed.select("key", accepted.alias("accepted"), uterine.alias("with_utrine"), *flags)
 
 
 def device_completeness(checked: DataFrame) -> DataFrame:
@@ -104,20 +102,21 @@ def device_completeness(checked: DataFrame) -> DataFrame:
 
 
 def device_counts(once: DataFrame) -> DataFrame:
-    return once.where(F.col("key").isNotNull()).groupBy(decode_utf8(F.col("key")).alias("device")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    """Records per device; records without a key form one group with device NULL."""
+    return once.groupBy(decode_utf8(F.col("key")).alias("device")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def top_devices(once: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` devices with most records, with their share of all records.
 
-    The total is a scalar subquery; the ranking is a global top-n
+    One aggregation gives every device's count (and the keyless records); the
+    total is a scalar subquery over those counts and the ranking a global top-n
     (``TakeOrderedAndProject``), which keeps ``n`` rows per task.
     """
-    total = once.select(F.count(F.lit(1))).scalar()
+    counts = device_counts(once)
+    total = counts.select(F.sum("records")).scalar()
     order = [F.desc("records"), F.asc("device")]
-    top = device_counts(once).orderBy(*order).limit(n)
+    top = counts.where(F.col("device").isNotNull()).orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "device",

@@ -69,6 +69,29 @@ def resume_from_commits(spark: SparkSession, folder: str, group: str = SCORING_G
     )
 
 
+def resume_stream(
+    spark: SparkSession,
+    folder: str,
+    bootstrap_servers: str,
+    group: str = SCORING_GROUP,
+    topic: str = INPUT_TOPIC,
+) -> DataFrame:
+    """A Kafka stream of ``topic`` that starts where ``group`` last committed.
+
+    The commit log gives one offset per partition; partitions without a commit
+    start at the earliest offset (needs the spark-sql-kafka package).
+    """
+    from tocoline.sources.records import read_topic
+
+    offsets = A.resume_offsets(commits_table(spark, folder), group, topic)
+    return read_topic(
+        spark,
+        bootstrap_servers=bootstrap_servers,
+        topic=topic,
+        starting_offsets=A.starting_offsets_json(offsets, topic) if offsets else "earliest",
+    )
+
+
 def restart_loss_window(
     spark: SparkSession,
     folder: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocoline import configure
+from tocoline import configure, work_dir
 from tocoline.operators import replies as P
 from tocoline.operators import routes as R
 from tocoline.sources.tables import read_table
@@ -34,12 +34,24 @@ def stamp_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def log_results(spark: SparkSession, folder: str) -> DataFrame:
+def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The job's result line of every stamped answer."""
     lines = P.log_results(stamped_replies(spark, folder), routes_of(spark, folder))
     return lines.select("reply_id", "channel", "line")
 
 
+def log_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the result lines to a text sink (one line per row) and return them.
+
+    The lines depend only on the recorded replies, so the returned rows equal
+    the written text. ``output`` defaults to a fresh folder under the session's
+    work folder.
+    """
+    lines = log_lines(spark, folder)
+    write_log_lines(lines, output or work_dir(spark, "result-lines") + "/lines")
+    return lines
+
+
 def write_log_lines(lines: DataFrame, path: str) -> None:
     """Write result lines to a text sink, one line per row."""
     lines.select("line").write.mode("errorifexists").text(path)
