@@ -145,3 +145,34 @@ def test_kafka_source_is_declared_with_the_record_schema(spark):
         assert "kafka" in str(error).lower()
     else:
         assert df.columns == RECORD_COLUMNS
+
+
+def test_tagged_insert_returns_the_same_rows_on_replay(spark, tmp_path):
+    table = str(tmp_path / "seen")
+    keys = ["topic", "partition", "offset"]
+    schema = "topic string, partition int, offset long, device string"
+    first = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 2, "a"), ("t", 0, 2, "a")], schema)
+    second = spark.createDataFrame([("t", 0, 2, "a"), ("t", 1, 70000, "b")], schema)
+    got0 = sorted(tuple(r) for r in TB.insert_if_absent(spark, table, first, keys, tag=0).collect())
+    got1 = sorted(tuple(r) for r in TB.insert_if_absent(spark, table, second, keys, tag=1).collect())
+    again1 = sorted(tuple(r) for r in TB.insert_if_absent(spark, table, second, keys, tag=1).collect())
+    assert got0 == [("t", 0, 1, "a"), ("t", 0, 2, "a")]
+    assert got1 == again1 == [("t", 1, 70000, "b")]
+    assert TB.read_keyed(spark, table).count() == 3
+
+
+def test_block_merge_rewrites_only_touched_blocks(spark, tmp_path):
+    table = str(tmp_path / "latest")
+    schema = "topic string, partition int, offset long, channel string, reply_id long, answered_ms long"
+
+    def latest(df):
+        best = F.max_by(F.struct("reply_id", "answered_ms"), F.struct("answered_ms", "reply_id"))
+        return df.groupBy("topic", "partition", "offset", "channel").agg(best.alias("b")).select(
+            "topic", "partition", "offset", "channel", "b.*")
+
+    a = spark.createDataFrame([("t", 0, 1, "fhr1", 1, 10), ("t", 0, 70000, "fhr1", 2, 10)], schema)
+    b = spark.createDataFrame([("t", 0, 1, "fhr1", 3, 20)], schema)
+    for batch in (a, b, a, b):
+        TB.merge_blocks(spark, table, batch, latest)
+    got = sorted((r["offset"], r["reply_id"]) for r in TB.read_keyed(spark, table).collect())
+    assert got == [(1, 3), (70000, 2)]

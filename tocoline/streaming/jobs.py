@@ -180,27 +180,30 @@ def device_session_buckets(
     available_now: bool = False,
     interval: str | None = None,
     name: str | None = None,
-    dedupe_offsets: bool = True,
+    seen: str | None = None,
 ) -> StreamingQuery:
     """Maintain per-device gap-sized time buckets (first, last, count) from a stream.
 
     Sessions are read from the bucket table with
     :func:`tocoline.operators.sessions.sessions_from_buckets`. Late records
-    simply update their bucket. ``dedupe_offsets`` drops repeated copies of a
-    record (needed when replaying an archive with copies; a live topic delivers
-    each offset once).
+    simply update their bucket. With ``seen`` (a record-keyed table), repeated
+    copies of a record count once: each micro-batch inserts its coordinates if
+    absent and summarises only the records it saw first, so the cost follows the
+    batch and no streaming state grows with the feed. A live topic delivers each
+    offset once and needs no ``seen`` table.
     """
-    stream = M.input_records(records).where(F.col("key").isNotNull())
-    if dedupe_offsets:
-        stream = stream.dropDuplicates(["topic", "partition", "offset"])
-    events = stream.select(decode_utf8(F.col("key")).alias("device"), "timestamp")
+    stream = M.input_records(records).where(F.col("key").isNotNull()).select(
+        "topic", "partition", "offset", decode_utf8(F.col("key")).alias("device"), "timestamp"
+    )
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch is summarised on its own; summaries add up across batches.
-        TB.merge_versioned(spark, table, SS.bucket_summary(batch, gap_minutes), batch_id, SS.merge_buckets)
+        if seen is not None:
+            batch = TB.insert_if_absent(spark, seen, batch, ["topic", "partition", "offset"], tag=batch_id)
+        summary = SS.bucket_summary(batch.select("device", "timestamp"), gap_minutes)
+        TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets)
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(_trigger(writer, available_now, interval), name)
 
 
