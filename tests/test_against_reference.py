@@ -134,3 +134,36 @@ def test_code_census_and_reading_shapes_match_the_rules(spark, odd):
     assert census == {c: (elements[c], records[c]) for c in elements}
     got = {(r["channel"], r["kind"]): (r["readings"], r["max_chars"]) for r in monitoring.reading_shape_census(spark, odd).collect()}
     assert got == shapes
+
+
+def test_retry_outcomes_match_a_direct_count(spark, odd):
+    import collections
+
+    raw = RP.replies_table(spark, odd).collect()
+    by_key = collections.defaultdict(list)
+    for r in raw:
+        by_key[(r.topic, r.partition, r.offset, r.channel)].append(r)
+    expected = collections.defaultdict(lambda: [0, 0, 0, [], []])
+    for key, rows in by_key.items():
+        ok = [r for r in rows if ref.reply_accepted(r.status, r.body)]
+        bad = [r for r in rows if not ref.reply_accepted(r.status, r.body)]
+        if not bad:
+            continue
+        e = expected[key[3]]
+        e[0] += 1
+        if ok:
+            first = min(ok, key=lambda r: (r.sent_ms, r.reply_id))
+            e[1] += 1
+            e[3].append(1 + sum(b.sent_ms < first.sent_ms for b in bad))
+            first_fail = min(b.sent_ms for b in bad)
+            if first.sent_ms > first_fail and first.answered_ms is not None:
+                e[4].append(first.answered_ms - first_fail)
+        else:
+            e[2] += 1
+    got = {r.channel: r for r in RP.reply_retry_outcomes(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for ch, e in expected.items():
+        g = got[ch]
+        assert (g.requests_with_failure, g.recovered, g.never_recovered) == (e[0], e[1], e[2])
+        assert abs(g.mean_attempts_to_answer - sum(e[3]) / len(e[3])) < 1e-9
+        assert abs(g.mean_recovery_ms - sum(e[4]) / len(e[4])) < 1e-6

@@ -80,7 +80,8 @@ def record_flags(checked: DataFrame) -> DataFrame:
         (uterine & J.last_field(comp, ch, READING_FIELD).isNotNull()).alias(f"{ch}_pair")
         for ch in CHANNEL_CODES
     ]
-    return parsed.select("key", accepted.alias("accepted"), uterine.alias("with_utrine"), *flags)
+    keep = [c for c in ("key", "day") if c in parsed.columns]
+    return parsed.select(*keep, accepted.alias("accepted"), uterine.alias("with_utrine"), *flags)
 
 
 def device_completeness(checked: DataFrame) -> DataFrame:
@@ -210,3 +211,22 @@ def reading_quantiles(checked: DataFrame) -> DataFrame:
             F.col("q")[2].alias("p90"),
         )
     )
+
+
+def channel_coverage_daily(checked: DataFrame) -> DataFrame:
+    """Per device and UTC day: accepted messages and the share yielding each pair.
+
+    A channel whose share drops for one device points at a detached transducer;
+    a low ``utrine`` share drops every channel of that device.
+    """
+    flags = record_flags(checked.withColumn("day", F.to_date("timestamp")))
+    accepted = flags.where(F.col("accepted"))
+
+    def share(c: str):
+        return F.avg(F.col(c).cast("double")).alias(c.replace("_pair", "") + "_share")
+
+    return accepted.groupBy(decode_utf8(F.col("key")).alias("device"), "day").agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.avg(F.col("with_utrine").cast("double")).alias("utrine_share"),
+        *[share(f"{ch}_pair") for ch in CHANNEL_CODES],
+    )

@@ -205,3 +205,40 @@ def reply_summary(replies: DataFrame) -> DataFrame:
             F.col("last.sent_ms").alias("last_sent_ms"),
         )
     )
+
+
+def retry_outcomes(replies: DataFrame) -> DataFrame:
+    """Per channel: requests that saw a failed attempt, and whether and how they recovered.
+
+    Per request key (one map-side merged aggregation): the first usable answer
+    (earliest sent), the failed attempts sent before it, and the first failure.
+    Then per channel: requests with a failure, recovered ones, the mean number
+    of attempts up to the usable one, and the mean time from the first failure
+    being sent to the usable answer arriving.
+    """
+    tried = with_acceptance(replies)
+    first_ok = F.min(F.when(F.col("accepted"), F.col("sent_ms")))
+    per_key = tried.groupBy(*REQUEST_KEY).agg(
+        first_ok.alias("ok_sent"),
+        F.min_by(F.col("answered_ms"), F.when(F.col("accepted"), F.struct("sent_ms", "reply_id"))).alias(
+            "ok_answered"
+        ),
+        F.min(F.when(~F.col("accepted"), F.col("sent_ms"))).alias("first_failure"),
+        F.collect_list(F.when(~F.col("accepted"), F.col("sent_ms"))).alias("failures"),
+    )
+    failed_before = F.size(F.filter("failures", lambda t: t < F.col("ok_sent")))
+    keyed = per_key.where(F.col("first_failure").isNotNull()).select(
+        "channel",
+        F.col("ok_sent").isNotNull().alias("recovered"),
+        F.when(F.col("ok_sent").isNotNull(), failed_before + 1).alias("attempts_to_answer"),
+        F.when(
+            F.col("ok_sent") > F.col("first_failure"), F.col("ok_answered") - F.col("first_failure")
+        ).alias("recovery_ms"),
+    )
+    return keyed.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("requests_with_failure"),
+        F.sum(F.col("recovered").cast("bigint")).alias("recovered"),
+        F.sum((~F.col("recovered")).cast("bigint")).alias("never_recovered"),
+        F.avg("attempts_to_answer").alias("mean_attempts_to_answer"),
+        F.avg("recovery_ms").alias("mean_recovery_ms"),
+    )

@@ -51,6 +51,11 @@ def distinct_devices_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return T.distinct_devices_hourly(unique_records(spark, folder))
 
 
+def device_channel_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and day, the share of accepted messages giving each channel's pair."""
+    return T.channel_coverage_daily(checked(spark, folder))
+
+
 def code_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every component code in accepted messages."""
     return T.code_census(checked(spark, folder)).select("code", "elements", "records", "used")

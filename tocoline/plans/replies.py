@@ -139,6 +139,11 @@ def duplicate_answers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reply_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: requests with a failed post, how many recovered, after how many attempts and how long."""
+    return P.retry_outcomes(replies_table(spark, folder))
+
+
 def chosen_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Per request key, the answer the job keeps (latest usable one)."""
     return P.chosen_answers(stamped_replies(spark, folder))
