@@ -43,4 +43,4 @@ def test_small_inputs_are_spread_over_all_cores(spark, small):
     spark.conf.set(SPREAD_SETTING, "true")
     df = scoring.build_requests(spark, small)
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "RoundRobinPartitioning" in _plan(df)
+    assert "hashpartitioning(partition" in _plan(df)

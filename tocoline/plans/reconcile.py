@@ -11,13 +11,14 @@ from tocoline.operators import reconcile as X
 from tocoline.operators import replies as P
 from tocoline.operators import routes as R
 from tocoline.plans import scoring as S
-from tocoline.sources.tables import read_table
+from tocoline.sources.tables import read_table, spread
 
 
 def _tables(spark: SparkSession, folder: str):
     configure(spark)
     records = read_table(spark, folder, "monitor_records")
-    replies = read_table(spark, folder, "service_replies")
+    # Replies are parsed before their first shuffle, records only after deduping.
+    replies = spread(read_table(spark, folder, "service_replies"), "reply_id")
     return records, replies
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocoline import configure, work_dir
 from tocoline.operators import replies as P
 from tocoline.operators import routes as R
-from tocoline.sources.tables import read_table
+from tocoline.sources.tables import read_table, spread
 
 K = P.REQUEST_KEY
 PERCENTILE_ACCURACY = 1000  # rank error at most 1/1000 of the group
@@ -16,7 +16,7 @@ PERCENTILE_ACCURACY = 1000  # rank error at most 1/1000 of the group
 
 def replies_table(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, folder, "service_replies")
+    return spread(read_table(spark, folder, "service_replies"), "reply_id")
 
 
 def routes_of(spark: SparkSession, folder: str):

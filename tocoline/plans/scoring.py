@@ -15,7 +15,7 @@ from tocoline import configure
 from tocoline.config import CHANNEL_CODES, INPUT_TOPIC
 from tocoline.operators import messages as M
 from tocoline.operators import routes as R
-from tocoline.sources.tables import read_table
+from tocoline.sources.tables import read_table, spread
 
 C = M.COORDINATES
 PAIRS = C + M.PAIR_COLUMNS
@@ -24,7 +24,8 @@ PAIRS = C + M.PAIR_COLUMNS
 def topic_records(spark: SparkSession, folder: str, topic: str = INPUT_TOPIC) -> DataFrame:
     """Records of the input topic, with the consumer's record schema, repeats kept."""
     configure(spark)
-    return M.input_records(read_table(spark, folder, "monitor_records"), topic)
+    records = M.input_records(read_table(spark, folder, "monitor_records"), topic)
+    return spread(records, "partition", "offset")
 
 
 def decoded(spark: SparkSession, folder: str, topic: str = INPUT_TOPIC) -> DataFrame:

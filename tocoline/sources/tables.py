@@ -10,12 +10,8 @@ _SCHEMAS = {
     "monitor_records": RECORD_SCHEMA,
 }
 
-# Feed tables whose rows carry JSON text to parse; the rest are small
-# configuration or commit logs.
-FEED_TABLES = {"monitor_records", "service_replies", "landed_lines"}
-
-# Session setting: spread a feed table read in fewer splits than the session has
-# cores (set to "false" to keep the scan's own partitioning).
+# Session setting: spread a table read in fewer splits than the session has cores
+# before parsing it (set to "false" to keep the scan's own partitioning).
 SPREAD_SETTING = "tocoline.spreadSmallInputs"
 
 
@@ -23,18 +19,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``partitions`` tasks (default: all cores).
+def spread(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """Hash the rows on ``columns`` over at least ``partitions`` tasks (default: all cores).
 
-    Parsing JSON is CPU-bound: a file written as one row group is otherwise one
-    task. Inputs already split into at least that many partitions, as any large
-    input is, are returned unchanged, so no shuffle is added at scale.
+    For CPU-bound work (JSON parsing) that follows the scan directly: a file
+    written as one row group is otherwise one task. Inputs already read in at
+    least that many splits, as any large input is, are returned unchanged, so no
+    shuffle is added at scale. Turned off by the session setting
+    ``tocoline.spreadSmallInputs=false``.
     """
     spark = df.sparkSession
+    if spark.conf.get(SPREAD_SETTING, "true") != "true":
+        return df
     target = partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *columns)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,7 +43,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = _SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(folder, name))
-    if name in FEED_TABLES and spark.conf.get(SPREAD_SETTING, "true") == "true":
-        df = spread(df)
-    return df
+    return reader.parquet(table_path(folder, name))
