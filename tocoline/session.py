@@ -40,25 +40,32 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and written tables; also set as the
+    SparkContext checkpoint directory so ``DataFrame.checkpoint`` can use it.
 
-    It lives under the shared folder the cluster names in ``spark.checkpoint.dir``.
-    Only a local-mode session without that setting gets a folder in the system
-    temporary directory (and the setting is then filled in for it); on a cluster a
-    missing setting is an error, because machine-local folders do not survive the
-    loss of an executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local-mode session without that setting gets a folder in the system temporary
+    directory; on a cluster a missing setting is an error, because machine-local
+    folders do not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     base = _configured_checkpoint_dir(spark)
     if base is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write"
             )
         base = tempfile.mkdtemp(prefix="tocoline-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's tables and stream checkpoints, under
+    :func:`checkpoint_root`."""
+    base = checkpoint_root(spark)
     path = base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
