@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json_reference as ref
+import rules_oracle as rules
 import pytest
 
 from tocoline.plans import replies as RP
@@ -24,13 +24,13 @@ def test_validation_parse_and_pairs_match_the_rules(spark, request, which):
         for r in S.decode_values(spark, folder).collect()
     }
     errors = {(r.partition, r.offset): r.error for r in S.validate_messages(spark, folder).collect()}
-    assert errors == {k: ref.validate(t) for k, t in texts.items()}
+    assert errors == {k: rules.validate(t) for k, t in texts.items()}
 
     parsed = {
         (r.partition, r.offset): (r.start_time, None if r.component is None else [tuple(c) for c in r.component])
         for r in S.parse_messages(spark, folder).collect()
     }
-    expected = {k: ref.parse(t) for k, t in texts.items() if ref.validate(t) is None}
+    expected = {k: rules.parse(t) for k, t in texts.items() if rules.validate(t) is None}
     assert parsed == expected
 
     pairs = sorted(
@@ -41,8 +41,8 @@ def test_validation_parse_and_pairs_match_the_rules(spark, request, which):
     expected_pairs = sorted(
         (r.partition, r.offset, *p)
         for r in records
-        if ref.validate(r.value_text) is None
-        for p in ref.pairs(r.value_text)
+        if rules.validate(r.value_text) is None
+        for p in rules.pairs(r.value_text)
     )
     assert pairs == expected_pairs
 
@@ -53,14 +53,14 @@ def test_stamped_answers_and_failures_match_the_rules(spark, request, which):
     raw = {r.reply_id: r for r in RP.replies_table(spark, folder).collect()}
     got = {r.reply_id: r.response for r in RP.stamp_responses(spark, folder).collect()}
     expected = {
-        i: ref.stamp(r.body, STAMP_KEYS[r.channel], r.answered_ms)
+        i: rules.stamp(r.body, STAMP_KEYS[r.channel], r.answered_ms)
         for i, r in raw.items()
-        if ref.reply_accepted(r.status, r.body)
+        if rules.reply_accepted(r.status, r.body)
     }
     assert got == expected
     failures = {r.reply_id: r.reason for r in RP.reply_failures(spark, folder).collect()}
     assert failures == {
-        i: ref.failure_reason(r.status, r.body) for i, r in raw.items() if ref.failure_reason(r.status, r.body)
+        i: rules.failure_reason(r.status, r.body) for i, r in raw.items() if rules.failure_reason(r.status, r.body)
     }
 
 
@@ -90,12 +90,12 @@ def test_device_completeness_matches_the_rules(spark, odd):
     for device, text in _unique_texts(spark, odd):
         row = expected.setdefault(device, [0, 0, 0, 0, 0, 0])
         row[0] += 1
-        if ref.validate(text) is None:
+        if rules.validate(text) is None:
             row[1] += 1
-            _, comps = ref.parse(text)
+            _, comps = rules.parse(text)
             if comps and any(c[0] == "utrine" for c in comps):
                 row[2] += 1
-            for ch, *_ in ref.pairs(text):
+            for ch, *_ in rules.pairs(text):
                 row[3 + ["fhr1", "fhr2", "fhr3"].index(ch)] += 1
     got = {r[0]: list(r[1:]) for r in monitoring.device_completeness(spark, odd).collect()}
     assert got == expected
@@ -108,9 +108,9 @@ def test_code_census_and_reading_shapes_match_the_rules(spark, odd):
 
     elements, records, shapes = collections.Counter(), collections.Counter(), {}
     for _, text in _unique_texts(spark, odd):
-        if ref.validate(text) is not None:
+        if rules.validate(text) is not None:
             continue
-        _, comps = ref.parse(text)
+        _, comps = rules.parse(text)
         for code in {c[0] for c in comps or []}:
             records[code] += 1
         for c in comps or []:
@@ -122,10 +122,10 @@ def test_code_census_and_reading_shapes_match_the_rules(spark, odd):
             if code == "utrine":
                 last[code] = value
         for ch, reading in last.items():
-            ok, v = ref.loads_first(reading)
+            ok, v = rules.loads_first(reading)
             kind = (
                 "null" if v is None else "boolean" if isinstance(v, bool) else "string" if isinstance(v, str)
-                else "object" if isinstance(v, ref._Obj) else "array" if isinstance(v, list)
+                else "object" if isinstance(v, rules._Obj) else "array" if isinstance(v, list)
                 else "integer" if v.is_integer else "decimal"
             )
             n, longest = shapes.get((ch, kind), (0, 0))
@@ -145,8 +145,8 @@ def test_retry_outcomes_match_a_direct_count(spark, odd):
         by_key[(r.topic, r.partition, r.offset, r.channel)].append(r)
     expected = collections.defaultdict(lambda: [0, 0, 0, [], []])
     for key, rows in by_key.items():
-        ok = [r for r in rows if ref.reply_accepted(r.status, r.body)]
-        bad = [r for r in rows if not ref.reply_accepted(r.status, r.body)]
+        ok = [r for r in rows if rules.reply_accepted(r.status, r.body)]
+        bad = [r for r in rows if not rules.reply_accepted(r.status, r.body)]
         if not bad:
             continue
         e = expected[key[3]]

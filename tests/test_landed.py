@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json_reference as ref
+import rules_oracle as rules
 from pyspark.sql import functions as F
 
 from tocoline.operators import landed as L
@@ -34,7 +34,7 @@ def test_folder_reader_gives_the_table_rows(spark, small, tmp_path):
 def test_line_validation_matches_the_rules(spark, odd):
     lines = landed.landed_lines(spark, odd).collect()
     expected = {
-        (r["file_name"], r["line_number"]): ref.validate(_clean(r["line"]))
+        (r["file_name"], r["line_number"]): rules.validate(_clean(r["line"]))
         for r in lines
         if _clean(r["line"]) != ""
     }
@@ -47,8 +47,8 @@ def test_landed_pairs_match_the_rules(spark, small):
     expected = sorted(
         (r["file_name"], r["line_number"], *p)
         for r in lines
-        if _clean(r["line"]) and ref.validate(_clean(r["line"])) is None
-        for p in ref.pairs(_clean(r["line"]))
+        if _clean(r["line"]) and rules.validate(_clean(r["line"])) is None
+        for p in rules.pairs(_clean(r["line"]))
     )
     got = sorted(
         tuple(r)
@@ -65,7 +65,7 @@ def test_lateness_counts_lines_per_file(spark, small):
     for name, r in stats.items():
         mine = [x for x in lines if x["file_name"] == name and _clean(x["line"])]
         assert r["lines"] == len(mine)
-        assert r["accepted"] == sum(ref.validate(_clean(x["line"])) is None for x in mine)
+        assert r["accepted"] == sum(rules.validate(_clean(x["line"])) is None for x in mine)
         assert str(r["upload_date"]).replace("-", "/") in name
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import json
 
-import json_reference as ref
+import rules_oracle as rules
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def test_split_laws(spark, messages):
     expected = collections.Counter()
     for i, c in enumerate(messages):
         text = json.dumps({"kafka_start_time": 1000 + i, "component": c})
-        for ch, hr, ut, _ in ref.pairs(text):
+        for ch, hr, ut, _ in rules.pairs(text):
             expected[(i, ch, hr, ut)] += 1
     assert pairs == expected
 

@@ -1,4 +1,4 @@
-"""Channel configuration and the defaults of the original scoring job."""
+"""Channel configuration and the scoring job's defaults."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ class ChannelRoute:
     enabled: bool = True
 
 
-# The original job's three services, all on localhost.
+# Default prediction services of the three channels, all on localhost.
 DEFAULT_ROUTES = (
     ChannelRoute("fhr1", "http://localhost:5001/", "Prediction_Received_FHR1_Time", "FHR1"),
     ChannelRoute("fhr2", "http://localhost:5002/", "Prediction_Received_FHR2_Time", "FHR2"),

@@ -72,7 +72,7 @@ def validate_messages(decoded: DataFrame, text: str = "value_text") -> DataFrame
 def enforce(checked: DataFrame, on_error: str = "fail") -> DataFrame:
     """Accepted messages of a checked frame.
 
-    ``fail`` (the original job's behaviour) stops the query at the first rejected
+    ``fail`` (the live job's default) stops the query at the first rejected
     record; ``quarantine`` drops rejected records here, and
     :func:`rejected` gives them to a quarantine sink.
     """

@@ -37,9 +37,9 @@ def read_topic(
 ) -> DataFrame:
     """Subscribe to ``topic`` on a Kafka cluster and return its records.
 
-    The original job reads from the latest offsets as group ``my-group``; here the
-    start is a parameter (a JSON per-partition offset map resumes a group, see
-    :func:`tocoline.operators.offsets.starting_offsets_json`) and Spark tracks
+    By default the stream starts from the latest offsets; a JSON per-partition
+    offset map resumes a consumer group instead (see
+    :func:`tocoline.operators.archive.starting_offsets_json`), and Spark tracks
     progress in the query checkpoint. ``max_offsets_per_trigger`` bounds each
     micro-batch, which bounds the load on the prediction services.
     Needs the spark-sql-kafka package on the classpath.
