@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from tocoline.operators import messages as M
 from tocoline.operators import sessions as SS
 from tocoline.plans import monitoring, scoring, streams
+from tocoline.streaming import jobs as SJ
 from tocoline.streaming import tables as TB
 
 PAIR_TEXT = ["topic", "partition", "offset", "channel", "hr", "uterine", "kafka_start_time"]
@@ -176,3 +178,52 @@ def test_block_merge_rewrites_only_touched_blocks(spark, tmp_path):
         TB.merge_blocks(spark, table, batch, latest)
     got = sorted((r["offset"], r["reply_id"]) for r in TB.read_keyed(spark, table).collect())
     assert got == [(1, 3), (70000, 2)]
+
+
+class _Echo:
+    """Made-up prediction service: answers {"score": <length of the request text>}."""
+
+    def __call__(self, url, body, headers):
+        return 200, '{"score":%d}' % len(body)
+
+
+def test_scoring_stream_logs_one_line_per_request(spark, small, tmp_path):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tocoline.config import DEFAULT_ROUTES
+    from tocoline.sources.records import read_archive
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    source = str(tmp_path / "source")
+    TB.stage_archive(scoring.topic_records(spark, small), source, 3)
+    stream = read_archive(spark, source, streaming=True, max_files_per_trigger=1)
+    query = SJ.score_monitor_stream(
+        stream, DEFAULT_ROUTES, str(tmp_path / "results"), str(tmp_path / "lines"),
+        str(tmp_path / "checkpoint"), transport_factory=_Echo,
+        quarantine=str(tmp_path / "quarantine"), available_now=True,
+    )
+    SJ.run_until_done(query)
+    lines = [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()]
+    requests = scoring.build_requests(spark, small)
+    assert len(lines) == requests.count()
+    for line in lines:
+        label, _, answer = line.partition(" response data: ")
+        assert label in ("FHR1", "FHR2", "FHR3")
+        assert answer.startswith('{"score":') and f'"Prediction_Received_{label}_Time":' in answer
+    results = spark.read.parquet(str(tmp_path / "results"))
+    assert results.where("status = 200").count() == len(lines)
+
+
+def test_fail_mode_stops_the_stream(spark, odd, tmp_path):
+    from tocoline.sources.records import read_archive
+
+    source = str(tmp_path / "source")
+    TB.stage_archive(scoring.topic_records(spark, odd), source, 2)
+    stream = read_archive(spark, source, streaming=True)
+    query = SJ.stream_requests_to_table(
+        stream, str(tmp_path / "requests"), str(tmp_path / "checkpoint"), on_error="fail", available_now=True
+    )
+    with pytest.raises(Exception, match="rejected message"):
+        SJ.run_until_done(query)
