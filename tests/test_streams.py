@@ -7,7 +7,6 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from tocoline.operators import messages as M
 from tocoline.operators import sessions as SS
 from tocoline.plans import monitoring, scoring, streams
 from tocoline.streaming import jobs as SJ

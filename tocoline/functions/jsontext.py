@@ -161,17 +161,6 @@ def last_field(component: Column | str, code: str | Column, field: str) -> Colum
     return F.try_element_at(matches, F.lit(-1))[field]
 
 
-def last_field_by_name(component: Column, code: Column, field: Column) -> Column:
-    """As :func:`last_field`, with the field name taken from a column."""
-    matches = F.filter(component, lambda c: c["code"] == code)
-    last = F.try_element_at(matches, F.lit(-1))
-    return (
-        F.when(field == "hr", last["hr"])
-        .when(field == "value", last["value"])
-        .when(field == "code", last["code"])
-    )
-
-
 def json_kind(text: Column) -> Column:
     """Kind of a JSON text: integer, decimal, string, array, object, boolean or null."""
     first = F.substring(text, 1, 1)
