@@ -34,6 +34,7 @@ def read_topic(
     max_offsets_per_trigger: int | None = None,
     options: Mapping[str, str] | None = None,
     streaming: bool = True,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to ``topic`` on a Kafka cluster and return its records.
 
@@ -42,6 +43,8 @@ def read_topic(
     :func:`tocoline.operators.archive.starting_offsets_json`), and Spark tracks
     progress in the query checkpoint. ``max_offsets_per_trigger`` bounds each
     micro-batch, which bounds the load on the prediction services.
+    ``fail_on_data_loss`` stops the query when offsets it still has to read
+    were deleted by retention; turn it off to skip them.
     Needs the spark-sql-kafka package on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
@@ -50,7 +53,7 @@ def read_topic(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true" if fail_on_data_loss else "false")
     )
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
