@@ -73,3 +73,14 @@ def test_answer_stamp_replaces_an_existing_key_in_place(spark):
     }
     reasons = {r["reply_id"]: r["reason"] for r in P.with_failure_reason(df).select("reply_id", "reason").collect()}
     assert reasons[4] == "not_an_object" and reasons[5] == "http_error"
+
+
+def test_routes_reading_unknown_fields_are_refused(spark):
+    import dataclasses
+
+    import pytest
+
+    bad = dataclasses.replace(DEFAULT_ROUTES[0], reading_field="bpm")
+    df = spark.createDataFrame([], "start_time string, component array<struct<code:string,hr:string,value:string>>")
+    with pytest.raises(ValueError, match="bpm"):
+        R.split_routed(df, [bad])
