@@ -210,29 +210,38 @@ def reply_summary(replies: DataFrame) -> DataFrame:
 def retry_outcomes(replies: DataFrame) -> DataFrame:
     """Per channel: requests that saw a failed attempt, and whether and how they recovered.
 
-    Per request key (one map-side merged aggregation): the first usable answer
-    (earliest sent), the failed attempts sent before it, and the first failure.
-    Then per channel: requests with a failure, recovered ones, the mean number
-    of attempts up to the usable one, and the mean time from the first failure
-    being sent to the usable answer arriving.
+    Per request key (a map-side merged aggregation): the first usable answer
+    (earliest sent) and the first failure. The failed attempts alone, a small
+    share of all replies, are then joined to that per-key row (already
+    partitioned by key) to count those sent before the usable answer; nothing is
+    gathered per key. Per channel: requests with a failure, recovered ones, the
+    mean number of attempts up to the usable one, and the mean time from the
+    first failure being sent to the usable answer arriving.
     """
     tried = with_acceptance(replies)
-    first_ok = F.min(F.when(F.col("accepted"), F.col("sent_ms")))
-    per_key = tried.groupBy(*REQUEST_KEY).agg(
-        first_ok.alias("ok_sent"),
-        F.min_by(F.col("answered_ms"), F.when(F.col("accepted"), F.struct("sent_ms", "reply_id"))).alias(
-            "ok_answered"
-        ),
-        F.min(F.when(~F.col("accepted"), F.col("sent_ms"))).alias("first_failure"),
-        F.collect_list(F.when(~F.col("accepted"), F.col("sent_ms"))).alias("failures"),
+    first_ok = F.min_by(
+        F.struct("sent_ms", "answered_ms"), F.when(F.col("accepted"), F.struct("sent_ms", "reply_id"))
     )
-    failed_before = F.size(F.filter("failures", lambda t: t < F.col("ok_sent")))
-    keyed = per_key.where(F.col("first_failure").isNotNull()).select(
+    per_key = (
+        tried.groupBy(*REQUEST_KEY)
+        .agg(
+            first_ok.alias("ok"),
+            F.min(F.when(~F.col("accepted"), F.col("sent_ms"))).alias("first_failure"),
+        )
+        .where(F.col("first_failure").isNotNull())
+    )
+    failed = tried.where(~F.col("accepted")).select(*REQUEST_KEY, F.col("sent_ms").alias("failed_sent"))
+    before = (
+        per_key.join(failed, REQUEST_KEY)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.sum((F.col("failed_sent") < F.col("ok.sent_ms")).cast("bigint")).alias("failed_before"))
+    )
+    keyed = per_key.join(before, REQUEST_KEY).select(
         "channel",
-        F.col("ok_sent").isNotNull().alias("recovered"),
-        F.when(F.col("ok_sent").isNotNull(), failed_before + 1).alias("attempts_to_answer"),
+        F.col("ok.sent_ms").isNotNull().alias("recovered"),
+        F.when(F.col("ok.sent_ms").isNotNull(), F.col("failed_before") + 1).alias("attempts_to_answer"),
         F.when(
-            F.col("ok_sent") > F.col("first_failure"), F.col("ok_answered") - F.col("first_failure")
+            F.col("ok.sent_ms") > F.col("first_failure"), F.col("ok.answered_ms") - F.col("first_failure")
         ).alias("recovery_ms"),
     )
     return keyed.groupBy("channel").agg(
