@@ -19,7 +19,9 @@ def _multiset(df, cols):
     return collections.Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_stream_to_table_equals_batch_requests(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_to_table_equals_batch_requests(spark, request, which):
+    small = request.getfixturevalue(which)
     streamed = streams.stream_requests_to_table(spark, small)
     batch = scoring.build_requests(spark, small)
     assert _multiset(streamed, PAIR_TEXT) == _multiset(batch, PAIR_TEXT)
@@ -36,7 +38,9 @@ def test_quarantine_and_accepted_cover_every_record(spark, odd):
     )
 
 
-def test_requests_per_minute_equals_batch_count(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_requests_per_minute_equals_batch_count(spark, request, which):
+    small = request.getfixturevalue(which)
     streamed = streams.requests_per_minute(spark, small)
     batch = (
         scoring.split_channels(spark, small)
@@ -71,14 +75,18 @@ def _brute_sessions(rows, gap_minutes):
     return out
 
 
-def test_stream_sessions_equal_sorted_sessions(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_sessions_equal_sorted_sessions(spark, request, which):
+    small = request.getfixturevalue(which)
     got = {tuple(r) for r in streams.device_sessions(spark, small).collect()}
     once = monitoring.unique_records(spark, small).where(F.col("key").isNotNull())
     rows = [(bytes(r["key"]).decode("utf-8", "replace"), r["timestamp"]) for r in once.collect()]
     assert got == _brute_sessions(rows, 10)
 
 
-def test_latest_state_equals_latest_record_per_device(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_latest_state_equals_latest_record_per_device(spark, request, which):
+    small = request.getfixturevalue(which)
     got = {r["device"]: (r["partition"], r["offset"]) for r in streams.device_latest_state(spark, small).collect()}
     parsed = scoring.accepted_messages(spark, small).where(F.col("key").isNotNull())
     best = {}
@@ -90,7 +98,9 @@ def test_latest_state_equals_latest_record_per_device(spark, small):
     assert got == {d: (c[1], c[2]) for d, c in best.items()}
 
 
-def test_upsert_requests_keeps_one_row_per_key(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_upsert_requests_keeps_one_row_per_key(spark, request, which):
+    small = request.getfixturevalue(which)
     got = streams.upsert_scoring_requests(spark, small)
     keys = ["topic", "partition", "offset", "channel"]
     assert got.count() == got.select(*keys).distinct().count()
@@ -98,7 +108,9 @@ def test_upsert_requests_keeps_one_row_per_key(spark, small):
     assert _multiset(got, PAIR_TEXT) == _multiset(expected, PAIR_TEXT)
 
 
-def test_upsert_latest_replies_is_order_independent(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_upsert_latest_replies_is_order_independent(spark, request, which):
+    small = request.getfixturevalue(which)
     from tocoline.plans import replies
 
     got = {tuple(r) for r in streams.upsert_latest_replies(spark, small).collect()}
