@@ -28,12 +28,48 @@ MESSAGE_DDL = "struct<component:string,kafka_start_time:string,kafka_receive_tim
 _channels_sql = ", ".join(f"'{c}'" for c in CHANNEL_CODES)
 
 
+def key_json_sql(key: str) -> str:
+    """SQL for a JSON-quoted object key."""
+    return f"substr(to_json(array({key})), 2, length(to_json(array({key}))) - 2)"
+
+
+def _scalar_text_sql(raw: str, leaf: str) -> str:
+    return (
+        f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN is_variant_null({leaf}) THEN 'null' "
+        f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
+        f"ELSE {raw} END"
+    )
+
+
+def object_text_sql(raw: str, leaf: str) -> str:
+    """SQL for an object's JSON text with its own repeated keys collapsed
+    (first position, last value); values keep their JSON text."""
+    var_map = f"try_variant_get({leaf}, '$', 'map<string,variant>')"
+    entries = distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,string>'))")
+    value = _scalar_text_sql("okv.value", f"element_at({var_map}, okv.key)")
+    return (
+        f"concat('{{', array_join(transform({entries}, "
+        f"okv -> concat({key_json_sql('okv.key')}, ':', {value})), ','), '}}')"
+    )
+
+
 def json_text_sql(raw: str, leaf: str) -> str:
-    """SQL for the JSON text of one value, from its STRING read and VARIANT read."""
+    """SQL for the JSON text of one value, from its STRING read and VARIANT read.
+
+    An object whose own keys repeat (its raw text holds more entries than its
+    VARIANT view) is re-rendered with the repeats collapsed; only objects pay for
+    that check.
+    """
+    repeats = (
+        f"substr({raw}, 1, 1) = '{{' AND size(from_json({raw}, 'map<string,string>')) "
+        f"<> size(try_variant_get({leaf}, '$', 'map<string,variant>'))"
+    )
     return (
         f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN is_variant_null({leaf}) THEN 'null' "
         f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
+        f"WHEN {repeats} THEN {object_text_sql(raw, leaf)} "
         f"ELSE {raw} END"
     )
 
@@ -71,9 +107,9 @@ def distinct_entries(entries: Column) -> Column:
 def distinct_entries_sql(entries: str) -> str:
     """SQL form of :func:`distinct_entries`."""
     return (
-        f"IF(size(array_distinct(transform({entries}, e -> e.key))) = size({entries}), {entries}, "
-        f"transform(filter({entries}, (e, i) -> array_position(transform({entries}, k -> k.key), e.key) = i + 1), "
-        f"e -> named_struct('key', e.key, 'value', element_at(filter({entries}, x -> x.key = e.key), -1).value)))"
+        f"IF(size(array_distinct(transform({entries}, de -> de.key))) = size({entries}), {entries}, "
+        f"transform(filter({entries}, (de, di) -> array_position(transform({entries}, dk -> dk.key), de.key) = di + 1), "
+        f"de -> named_struct('key', de.key, 'value', element_at(filter({entries}, dx -> dx.key = de.key), -1).value)))"
     )
 
 

@@ -33,10 +33,6 @@ def with_body_variant(replies: DataFrame, body: str = "body") -> DataFrame:
     return replies.select("*", F.inline(F.array(parsed)))
 
 
-def _body_variant(body: Column) -> Column:
-    return F.col(BODY_VARIANT)
-
-
 def is_object_text(text: Column, variant: Column | None = None) -> Column:
     """True when the text starts with one JSON object after optional white space."""
     parsed = variant if variant is not None else F.try_parse_json(text)
@@ -76,43 +72,23 @@ def accepted_replies(replies: DataFrame, status: str = "status", body: str = "bo
     return with_failure_reason(replies, status, body).where(F.col("reason").isNull()).drop("reason")
 
 
-def _key_json(key: Column) -> Column:
-    quoted = F.to_json(F.array(key))
-    return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
-
+_STAMP_KEY = "_stamp_key"
+_STAMP_TEXT = "_stamp_text"
 
-def stamp_response(body: Column, stamp_key: Column, millis: Column) -> Column:
-    """The answer re-rendered compactly with ``stamp_key`` set to ``millis``.
 
-    Keys keep document order (a repeated key keeps its first position and last
-    value); the stamp replaces an existing key in place, otherwise it is appended.
-    Values keep their JSON text (integers as written, decimals as Java doubles,
-    strings re-escaped). Only for accepted answers.
-    """
-    variant = _body_variant(body)
-    fields = F.from_json(body, "map<string,string>")
-    var_map = F.try_variant_get(variant, "$", "map<string,variant>")
-    stamp_text = F.coalesce(millis.cast("string"), F.lit("null"))
-
-    def render(entry: Column) -> Column:
-        k = entry["key"]
-        leaf = F.element_at(var_map, k)
-        text = (
-            F.when(leaf.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(leaf), F.lit("null"))
-            .when(F.schema_of_variant(leaf) == "STRING", F.to_json(leaf))
-            .otherwise(entry["value"])
-        )
-        value = F.when(k == stamp_key, stamp_text).otherwise(text)
-        return F.concat(_key_json(k), F.lit(":"), value)
-
-    entries = J.distinct_entries(F.map_entries(fields))
-    rendered = F.transform(entries, render)
-    present = F.exists(entries, lambda e: e["key"] == stamp_key)
-    appended = F.when(
-        present, rendered
-    ).otherwise(F.array_append(rendered, F.concat(_key_json(stamp_key), F.lit(":"), stamp_text)))
-    return F.concat(F.lit("{"), F.array_join(appended, ","), F.lit("}"))
+def _stamped_sql(body: str) -> str:
+    """SQL for the answer re-rendered with ``_stamp_key`` set to ``_stamp_text``."""
+    entries = J.distinct_entries_sql(f"map_entries(from_json({body}, 'map<string,string>'))")
+    var_map = f"try_variant_get({BODY_VARIANT}, '$', 'map<string,variant>')"
+    value = J.json_text_sql("rkv.value", f"element_at({var_map}, rkv.key)")
+    key = J.key_json_sql("rkv.key")
+    rendered = (
+        f"transform({entries}, rkv -> concat({key}, ':', "
+        f"IF(rkv.key = {_STAMP_KEY}, {_STAMP_TEXT}, {value})))"
+    )
+    appended = f"array_append({rendered}, concat({J.key_json_sql(_STAMP_KEY)}, ':', {_STAMP_TEXT}))"
+    present = f"exists({entries}, rkv -> rkv.key = {_STAMP_KEY})"
+    return f"concat('{{', array_join(IF({present}, {rendered}, {appended}), ','), '}}')"
 
 
 def stamp_responses(
@@ -121,13 +97,22 @@ def stamp_responses(
     body: str = "body",
     answered: str = "answered_ms",
 ) -> DataFrame:
-    """Accepted answers with ``response`` (stamped) and ``prediction_received_time``."""
+    """Accepted answers with ``response`` (stamped) and ``prediction_received_time``.
+
+    The answer is re-rendered compactly with the channel's stamp key set to the
+    arrival clock: keys keep document order (a repeated key keeps its first
+    position and last value, also inside object values one level down), the stamp
+    replaces an existing key in place, otherwise it is appended. Values keep their
+    JSON text (integers as written, decimals as Java doubles, strings re-escaped).
+    """
     key = R.stamp_key_of(routes, F.col("channel"))
     return (
         accepted_replies(replies, body=body)
+        .withColumn(_STAMP_KEY, key)
+        .withColumn(_STAMP_TEXT, F.coalesce(F.col(answered).cast("string"), F.lit("null")))
         .withColumn("prediction_received_time", F.col(answered))
-        .withColumn("response", stamp_response(F.col(body), key, F.col(answered)))
-        .drop(BODY_VARIANT)
+        .withColumn("response", F.expr(_stamped_sql(body)))
+        .drop(BODY_VARIANT, _STAMP_KEY, _STAMP_TEXT)
     )
 
 
@@ -140,22 +125,18 @@ def log_results(stamped: DataFrame, routes: Sequence[ChannelRoute]) -> DataFrame
 def stamp_key_conflicts(replies: DataFrame, routes: Sequence[ChannelRoute]) -> DataFrame:
     """Accepted answers that already hold their channel's stamp key, with the value it had."""
     key = R.stamp_key_of(routes, F.col("channel"))
-    fields = F.from_json(F.col("body"), "map<string,string>")
-    var_map = F.try_variant_get(_body_variant(F.col("body")), "$", "map<string,variant>")
-    leaf = F.try_element_at(var_map, key)
-    raw = F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == key), F.lit(-1))["value"]
-    previous = (
-        F.when(leaf.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(leaf), F.lit("null"))
-        .when(F.schema_of_variant(leaf) == "STRING", F.to_json(leaf))
-        .otherwise(raw)
+    raw = f"element_at(filter(map_entries(from_json(body, 'map<string,string>')), ckv -> ckv.key = {_STAMP_KEY}), -1).value"
+    leaf = f"try_element_at(try_variant_get({BODY_VARIANT}, '$', 'map<string,variant>'), {_STAMP_KEY})"
+    previous = F.expr(
+        f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) ELSE {J.json_text_sql(raw, leaf)} END"
     )
     return (
         accepted_replies(replies)
+        .withColumn(_STAMP_KEY, key)
         .withColumn("previous", previous)
         .where(F.col("previous").isNotNull())
         .withColumn("stamped", F.col("answered_ms"))
-        .drop(BODY_VARIANT)
+        .drop(BODY_VARIANT, _STAMP_KEY)
     )
 
 
