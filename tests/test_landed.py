@@ -72,3 +72,29 @@ def test_lateness_counts_lines_per_file(spark, small):
 def test_upload_date_from_path(spark):
     df = spark.createDataFrame([("uploads/2026/03/04/CTG-1/0.jsonl",)], "file_name string")
     assert str(df.select(L.upload_date(F.col("file_name"))).first()[0]) == "2026-03-04"
+
+
+def test_topic_overlap_matches_a_direct_join(spark, odd):
+    from tocoline.plans import scoring
+
+    records = scoring.topic_records(spark, odd).where("key is not null").collect()
+    seen = {}
+    for r in records:
+        text = bytes(r.value).decode("utf-8", "replace") if r.value is not None else None
+        if rules.validate(text) is None:
+            start, _ = rules.parse(text)
+            key = (bytes(r.key).decode("utf-8", "replace"), start)
+            coords = seen.setdefault(key, [0, (r.partition, r.offset)])
+            coords[0] += 1
+            coords[1] = min(coords[1], (r.partition, r.offset))
+    expected = {}
+    for r in landed.landed_lines(spark, odd).collect():
+        text = _clean(r.line)
+        if text and rules.validate(text) is None:
+            start, _ = rules.parse(text)
+            device = r.file_name.split("/")[4]
+            if (device, start) in seen:
+                n, first = seen[(device, start)]
+                expected[(r.file_name, r.line_number)] = (device, start, n, *first)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in landed.landed_topic_overlap(spark, odd).collect()}
+    assert got == expected
