@@ -17,6 +17,8 @@ text for everything else.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,49 +30,52 @@ MESSAGE_DDL = "struct<component:string,kafka_start_time:string,kafka_receive_tim
 _channels_sql = ", ".join(f"'{c}'" for c in CHANNEL_CODES)
 
 
+# How many levels inside a value repeated keys are collapsed; deeper objects keep
+# their text as written.
+NESTED_DEPTH = 2
+
+_lambda_ids = itertools.count()
+
+
 def key_json_sql(key: str) -> str:
     """SQL for a JSON-quoted object key."""
     return f"substr(to_json(array({key})), 2, length(to_json(array({key}))) - 2)"
 
 
-def _scalar_text_sql(raw: str, leaf: str) -> str:
-    return (
+def json_text_sql(raw: str, leaf: str, depth: int = NESTED_DEPTH) -> str:
+    """SQL for the JSON text of one value, from its STRING read and VARIANT read.
+
+    Objects (and arrays holding objects) are re-rendered member by member down to
+    ``depth`` levels, so a repeated key keeps its first position and last value
+    there; other values keep the text ``from_json`` gives. The re-rendering only
+    runs for values whose text starts with ``{`` or is an array containing one.
+    """
+    head = (
         f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN is_variant_null({leaf}) THEN 'null' "
         f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
-        f"ELSE {raw} END"
     )
-
-
-def object_text_sql(raw: str, leaf: str) -> str:
-    """SQL for an object's JSON text with its own repeated keys collapsed
-    (first position, last value); values keep their JSON text."""
+    if depth <= 0:
+        return head + f"ELSE {raw} END"
+    n = next(_lambda_ids)
+    kv, x, y = f"okv{n}", f"ax{n}", f"ay{n}"
     var_map = f"try_variant_get({leaf}, '$', 'map<string,variant>')"
-    entries = distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,string>'))")
-    value = _scalar_text_sql("okv.value", f"element_at({var_map}, okv.key)")
-    return (
+    entries = distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,string>'))", f"{n}")
+    member = json_text_sql(f"{kv}.value", f"element_at({var_map}, {kv}.key)", depth - 1)
+    obj = (
         f"concat('{{', array_join(transform({entries}, "
-        f"okv -> concat({key_json_sql('okv.key')}, ':', {value})), ','), '}}')"
+        f"{kv} -> concat({key_json_sql(kv + '.key')}, ':', {member})), ','), '}}')"
     )
-
-
-def json_text_sql(raw: str, leaf: str) -> str:
-    """SQL for the JSON text of one value, from its STRING read and VARIANT read.
-
-    An object whose own keys repeat (its raw text holds more entries than its
-    VARIANT view) is re-rendered with the repeats collapsed; only objects pay for
-    that check.
-    """
-    repeats = (
-        f"substr({raw}, 1, 1) = '{{' AND size(from_json({raw}, 'map<string,string>')) "
-        f"<> size(try_variant_get({leaf}, '$', 'map<string,variant>'))"
+    item = json_text_sql(x, y, depth - 1)
+    arr = (
+        f"concat('[', array_join(zip_with(from_json({raw}, 'array<string>'), "
+        f"try_variant_get({leaf}, '$', 'array<variant>'), ({x}, {y}) -> {item}), ','), ']')"
     )
     return (
-        f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
-        f"WHEN is_variant_null({leaf}) THEN 'null' "
-        f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
-        f"WHEN {repeats} THEN {object_text_sql(raw, leaf)} "
-        f"ELSE {raw} END"
+        head
+        + f"WHEN substr({raw}, 1, 1) = '{{' THEN {obj} "
+        + f"WHEN substr({raw}, 1, 1) = '[' AND instr({raw}, '{{') > 0 THEN {arr} "
+        + f"ELSE {raw} END"
     )
 
 
@@ -104,12 +109,13 @@ def distinct_entries(entries: Column) -> Column:
     return F.when(F.size(keys) == F.size(F.array_distinct(keys)), entries).otherwise(collapsed)
 
 
-def distinct_entries_sql(entries: str) -> str:
-    """SQL form of :func:`distinct_entries`."""
+def distinct_entries_sql(entries: str, suffix: str = "") -> str:
+    """SQL form of :func:`distinct_entries`; ``suffix`` keeps lambda names unique when nested."""
+    e, i, k, x = (f"{name}{suffix}" for name in ("de", "di", "dk", "dx"))
     return (
-        f"IF(size(array_distinct(transform({entries}, de -> de.key))) = size({entries}), {entries}, "
-        f"transform(filter({entries}, (de, di) -> array_position(transform({entries}, dk -> dk.key), de.key) = di + 1), "
-        f"de -> named_struct('key', de.key, 'value', element_at(filter({entries}, dx -> dx.key = de.key), -1).value)))"
+        f"IF(size(array_distinct(transform({entries}, {e} -> {e}.key))) = size({entries}), {entries}, "
+        f"transform(filter({entries}, ({e}, {i}) -> array_position(transform({entries}, {k} -> {k}.key), {e}.key) = {i} + 1), "
+        f"{e} -> named_struct('key', {e}.key, 'value', element_at(filter({entries}, {x} -> {x}.key = {e}.key), -1).value)))"
     )
 
 
