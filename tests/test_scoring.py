@@ -64,6 +64,7 @@ def test_answer_stamp_replaces_an_existing_key_in_place(spark):
         (4, "fhr1", 200, "[1]", 3000),
         (5, "fhr1", 500, '{"score":7}', 3000),
         (6, "fhr2", 200, '{"m":{"a":1,"b":2,"a":3},"score":1,"score":4}', 3000),
+        (7, "fhr3", 200, '{"m":{"n":{"x":[1,{"y":1,"y":2}],"x":0}},"s":"é\\u0007"}', 3000),
     ]
     df = spark.createDataFrame(rows, "reply_id long, channel string, status int, body string, answered_ms long")
     lines = {r["reply_id"]: r["line"] for r in P.log_results(P.stamp_responses(df, DEFAULT_ROUTES), DEFAULT_ROUTES).collect()}
@@ -72,6 +73,7 @@ def test_answer_stamp_replaces_an_existing_key_in_place(spark):
         2: 'FHR3 response data: {"z":1.0,"a":{"y":"x","b":[1]},"n":null,"Prediction_Received_FHR3_Time":3000}',
         3: 'FHR2 response data: {"Prediction_Received_FHR2_Time":3000}',
         6: 'FHR2 response data: {"m":{"a":3,"b":2},"score":4,"Prediction_Received_FHR2_Time":3000}',
+        7: 'FHR3 response data: {"m":{"n":{"x":0}},"s":"é\\u0007","Prediction_Received_FHR3_Time":3000}',
     }
     reasons = {r["reply_id"]: r["reason"] for r in P.with_failure_reason(df).select("reply_id", "reason").collect()}
     assert reasons[4] == "not_an_object" and reasons[5] == "http_error"
