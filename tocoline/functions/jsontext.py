@@ -42,14 +42,16 @@ def key_json_sql(key: str) -> str:
     return f"substr(to_json(array({key})), 2, length(to_json(array({key}))) - 2)"
 
 
-def json_text_sql(raw: str, leaf: str, depth: int = NESTED_DEPTH) -> str:
+def json_text_sql(raw: str, leaf: str, depth: int | None = None) -> str:
     """SQL for the JSON text of one value, from its STRING read and VARIANT read.
 
     Objects (and arrays holding objects) are re-rendered member by member down to
-    ``depth`` levels, so a repeated key keeps its first position and last value
-    there; other values keep the text ``from_json`` gives. The re-rendering only
-    runs for values whose text starts with ``{`` or is an array containing one.
+    ``depth`` levels (default :data:`NESTED_DEPTH`), so a repeated key keeps its
+    first position and last value there; other values keep the text ``from_json``
+    gives. A container is first bound to a lambda variable, so each level refers
+    to its value by name and the expression grows linearly with the depth.
     """
+    depth = NESTED_DEPTH if depth is None else depth
     head = (
         f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN is_variant_null({leaf}) THEN 'null' "
@@ -57,25 +59,40 @@ def json_text_sql(raw: str, leaf: str, depth: int = NESTED_DEPTH) -> str:
     )
     if depth <= 0:
         return head + f"ELSE {raw} END"
+    z = f"z{next(_lambda_ids)}"
+    container = _container_sql(f"{z}.r", f"{z}.v", depth)
+    bound = f"element_at(transform(array(named_struct('r', {raw}, 'v', {leaf})), {z} -> {container}), 1)"
+    is_container = f"(substr({raw}, 1, 1) = '{{' OR (substr({raw}, 1, 1) = '[' AND instr({raw}, '{{') > 0))"
+    return head + f"WHEN {is_container} THEN {bound} ELSE {raw} END"
+
+
+def _container_sql(raw: str, leaf: str, depth: int) -> str:
+    """SQL rendering an object or an array (``raw``/``leaf`` are bound names).
+
+    Object members and array items become one list of (quoted key or NULL, raw
+    text, VARIANT) rendered by a single member expression, so each level embeds
+    the next one once.
+    """
     n = next(_lambda_ids)
-    kv, x, y = f"okv{n}", f"ax{n}", f"ay{n}"
+    kv, x, y, m = f"okv{n}", f"ax{n}", f"ay{n}", f"mem{n}"
+    is_object = f"substr({raw}, 1, 1) = '{{'"
     var_map = f"try_variant_get({leaf}, '$', 'map<string,variant>')"
     entries = distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,string>'))", f"{n}")
-    member = json_text_sql(f"{kv}.value", f"element_at({var_map}, {kv}.key)", depth - 1)
-    obj = (
-        f"concat('{{', array_join(transform({entries}, "
-        f"{kv} -> concat({key_json_sql(kv + '.key')}, ':', {member})), ','), '}}')"
+    members = (
+        f"transform({entries}, {kv} -> named_struct('k', {key_json_sql(kv + '.key')}, "
+        f"'r', {kv}.value, 'v', element_at({var_map}, {kv}.key)))"
+    )
+    items = (
+        f"zip_with(from_json({raw}, 'array<string>'), try_variant_get({leaf}, '$', 'array<variant>'), "
+        f"({x}, {y}) -> named_struct('k', CAST(NULL AS STRING), 'r', {x}, 'v', {y}))"
     )
-    item = json_text_sql(x, y, depth - 1)
-    arr = (
-        f"concat('[', array_join(zip_with(from_json({raw}, 'array<string>'), "
-        f"try_variant_get({leaf}, '$', 'array<variant>'), ({x}, {y}) -> {item}), ','), ']')"
+    value = json_text_sql(f"{m}.r", f"{m}.v", depth - 1)
+    rendered = (
+        f"transform(IF({is_object}, {members}, {items}), "
+        f"{m} -> concat(coalesce(concat({m}.k, ':'), ''), {value}))"
     )
     return (
-        head
-        + f"WHEN substr({raw}, 1, 1) = '{{' THEN {obj} "
-        + f"WHEN substr({raw}, 1, 1) = '[' AND instr({raw}, '{{') > 0 THEN {arr} "
-        + f"ELSE {raw} END"
+        f"concat(IF({is_object}, '{{', '['), array_join({rendered}, ','), IF({is_object}, '}}', ']'))"
     )
 
 
