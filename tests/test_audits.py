@@ -288,3 +288,53 @@ def test_landed_lateness_delay(spark, odd):
         assert (r.first_start_ms, r.last_start_ms) == (min(values), max(values))
         day_end = dt.datetime.combine(r.upload_date + dt.timedelta(days=1), dt.time())
         assert math.isclose(r.max_delay_hours, (_epoch_ms(day_end) - min(values)) / 3_600_000, rel_tol=1e-12)
+
+
+def _within_rank(values, v, q):
+    n = len(values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, x in enumerate(values) if x == v]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_service_latency_percentiles(spark, odd, world):
+    per = collections.defaultdict(list)
+    for r in world["replies"]:
+        if r.answered_ms is not None:
+            per[r.channel].append(r.answered_ms - r.sent_ms)
+    got = {r.channel: r for r in replies.prediction_latency_percentiles(spark, odd).collect()}
+    assert set(got) == set(per)
+    for ch, values in per.items():
+        values.sort()
+        g = got[ch]
+        assert (g.replies, g.max_ms) == (len(values), values[-1])
+        assert math.isclose(g.mean_ms, sum(values) / len(values), rel_tol=1e-12)
+        for q, v in ((0.5, g.p50_ms), (0.95, g.p95_ms), (0.99, g.p99_ms)):
+            assert _within_rank(values, v, q)
+
+
+def test_numeric_reading_stats_and_quantiles(spark, odd, world):
+    per = collections.defaultdict(list)
+    for rec in world["accepted"].values():
+        _, comps = rules.parse(_text(rec.value))
+        last = {}
+        for code, hr, value in comps or []:
+            if code in ("fhr1", "fhr2", "fhr3"):
+                last[code] = hr
+            if code == "utrine":
+                last[code] = value
+        for ch, text in last.items():
+            ok, v = rules.loads_first(text)
+            if isinstance(v, rules._Num):
+                per[ch].append(float(v.text))
+    stats = {r.channel: r for r in monitoring.numeric_reading_stats(spark, odd).collect()}
+    quants = {r.channel: r for r in monitoring.reading_quantiles(spark, odd).collect()}
+    assert set(stats) == set(per) == set(quants)
+    for ch, values in per.items():
+        values.sort()
+        s, q = stats[ch], quants[ch]
+        assert (s.readings, s.min_reading, s.max_reading) == (len(values), values[0], values[-1])
+        assert math.isclose(s.mean_reading, sum(values) / len(values), rel_tol=1e-9)
+        assert q.readings == len(values)
+        for p, v in ((0.1, q.p10), (0.5, q.p50), (0.9, q.p90)):
+            assert _within_rank(values, v, p)
