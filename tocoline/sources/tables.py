@@ -31,8 +31,12 @@ def spread(df: DataFrame, *columns: str, partitions: int | None = None) -> DataF
     spark = df.sparkSession
     if spark.conf.get(SPREAD_SETTING, "true") != "true":
         return df
-    target = partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *columns)
 
