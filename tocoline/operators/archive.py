@@ -7,6 +7,8 @@ tasks, not one task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,8 +151,6 @@ def resume_offsets(commits: DataFrame, group: str = SCORING_GROUP, topic: str =
 
 def starting_offsets_json(offsets: dict, topic: str = INPUT_TOPIC) -> str:
     """The Kafka source's ``startingOffsets`` option for a resume map."""
-    import json
-
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
 
 
