@@ -41,23 +41,23 @@ def decode_values(records: DataFrame, value: str = "value") -> DataFrame:
     return records.withColumn("value_text", decode_utf8(F.col(value)))
 
 
-def _parse_once(df: DataFrame, text: str) -> DataFrame:
-    # The two parses are produced by a one-row generator, so a later filter on
+def _parse_once(df: DataFrame, text: str, fields: bool = True) -> DataFrame:
+    # The parses are produced by a one-row generator, so a later filter on
     # anything derived from them cannot be pushed below it and parse again.
-    parsed = F.struct(
-        J.message_variant(F.col(text)).alias(_V),
-        J.message_fields(F.col(text)).alias(_F),
-    )
-    return df.select("*", F.inline(F.array(parsed)))
+    parts = [J.message_variant(F.col(text)).alias(_V)]
+    if fields:
+        parts.append(J.message_fields(F.col(text)).alias(_F))
+    return df.select("*", F.inline(F.array(F.struct(*parts))))
 
 
-def check_messages(decoded: DataFrame, text: str = "value_text") -> DataFrame:
+def check_messages(decoded: DataFrame, text: str = "value_text", fields: bool = True) -> DataFrame:
     """Add ``error``: the first validation error of each message, NULL when accepted.
 
     Keeps internal parse columns for :func:`parse_checked`; use
-    :func:`validate_messages` for a plain result.
+    :func:`validate_messages` for a plain result. ``fields=False`` skips the
+    field read that only parsing needs.
     """
-    return _parse_once(decoded, text).withColumn("error", J.validation_error(text, _V))
+    return _parse_once(decoded, text, fields).withColumn("error", J.validation_error(text, _V))
 
 
 def drop_internal(df: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def drop_internal(df: DataFrame) -> DataFrame:
 
 def validate_messages(decoded: DataFrame, text: str = "value_text") -> DataFrame:
     """Every record with its validation ``error`` (NULL when accepted)."""
-    return drop_internal(check_messages(decoded, text))
+    return drop_internal(check_messages(decoded, text, fields=False))
 
 
 def enforce(checked: DataFrame, on_error: str = "fail") -> DataFrame:
