@@ -338,3 +338,24 @@ def test_numeric_reading_stats_and_quantiles(spark, odd, world):
         assert q.readings == len(values)
         for p, v in ((0.1, q.p10), (0.5, q.p50), (0.9, q.p90)):
             assert _within_rank(values, v, p)
+
+
+def test_channel_reading_gaps(spark, odd, world):
+    times = collections.defaultdict(list)
+    for key, rec in world["accepted"].items():
+        if rec.key is None:
+            continue
+        _, comps = rules.parse(_text(rec.value))
+        codes = {c[0] for c in comps or [] if (c[1] if c[0] != "utrine" else c[2]) is not None}
+        for ch in ("fhr1", "fhr2", "fhr3", "utrine"):
+            if ch in codes:
+                times[(_text(rec.key), ch)].append(_utc(rec.timestamp))
+    expected = set()
+    for k, ts in times.items():
+        ts.sort()
+        for a, b in zip(ts, ts[1:]):
+            if (b - a).total_seconds() > 600:
+                expected.add((*k, a, b))
+    got = {(r.device, r.channel, _utc(r.last_before), _utc(r.first_after))
+           for r in monitoring.channel_reading_gaps(spark, odd).collect()}
+    assert got == expected

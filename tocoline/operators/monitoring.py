@@ -230,3 +230,32 @@ def channel_coverage_daily(checked: DataFrame) -> DataFrame:
         F.avg(F.col("with_utrine").cast("double")).alias("utrine_share"),
         *[share(f"{ch}_pair") for ch in CHANNEL_CODES],
     )
+
+
+def channel_reading_gaps(checked: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Per device and channel, silences longer than ``gap_minutes`` between readings.
+
+    A reading counts when the accepted message holds that channel's value (for
+    ``utrine`` its shared reading), whether or not a pair is formed. Readings are
+    reduced to gap-sized time buckets before anything is ordered, so a device
+    sending a large share of the feed is no harder than any other.
+    """
+    from tocoline.operators import sessions as SS
+
+    parsed = M.parse_checked(checked.where(F.col("error").isNull() & F.col("key").isNotNull()))
+    comp = F.col("component")
+    found = F.filter(
+        F.array(
+            *[F.when(J.last_field(comp, ch, READING_FIELD).isNotNull(), F.lit(ch)) for ch in CHANNEL_CODES],
+            F.when(J.last_field(comp, SHARED_CODE, SHARED_FIELD).isNotNull(), F.lit(SHARED_CODE)),
+        ),
+        lambda c: c.isNotNull(),
+    )
+    events = parsed.select(
+        decode_utf8(F.col("key")).alias("device"), "timestamp", F.explode(found).alias("channel")
+    )
+    gaps = SS.gaps_between(events, gap_minutes, ("device", "channel"))
+    return gaps.withColumn(
+        "silent_minutes",
+        (F.unix_millis("first_after") - F.unix_millis("last_before")) / F.lit(60_000.0),
+    )

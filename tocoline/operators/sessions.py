@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bucket_summary(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """(device, bucket, first, last, records) from (device, timestamp) rows."""
+def bucket_summary(events: DataFrame, gap_minutes: int = 10, keys: tuple = ("device",)) -> DataFrame:
+    """(keys, bucket, first, last, records) from (keys, timestamp) rows."""
     gap_ms = gap_minutes * 60_000
     return events.groupBy(
-        "device", F.floor(F.unix_millis("timestamp") / F.lit(gap_ms)).alias("bucket")
+        *keys, F.floor(F.unix_millis("timestamp") / F.lit(gap_ms)).alias("bucket")
     ).agg(
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
@@ -39,10 +39,10 @@ def merge_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
-def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """Sessions (device, session_start, session_end, records) from bucket summaries."""
+def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 10, keys: tuple = ("device",)) -> DataFrame:
+    """Sessions (keys, session_start, session_end, records) from bucket summaries."""
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    order = Window.partitionBy("device").orderBy("bucket")
+    order = Window.partitionBy(*keys).orderBy("bucket")
     starts = (
         buckets.withColumn("prev_bucket", F.lag("bucket").over(order))
         .withColumn("prev_last", F.lag("last").over(order))
@@ -60,13 +60,28 @@ def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 10) -> DataFram
             F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
     )
-    return starts.groupBy("device", "session").agg(
+    return starts.groupBy(*keys, "session").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         F.sum("records").cast("bigint").alias("records"),
     ).drop("session")
 
 
-def device_sessions(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """Sessions of (device, timestamp) rows, computed in batch."""
-    return sessions_from_buckets(bucket_summary(events, gap_minutes), gap_minutes)
+def device_sessions(events: DataFrame, gap_minutes: int = 10, keys: tuple = ("device",)) -> DataFrame:
+    """Sessions of (keys, timestamp) rows, computed in batch."""
+    return sessions_from_buckets(bucket_summary(events, gap_minutes, keys), gap_minutes, keys)
+
+
+def gaps_between(events: DataFrame, gap_minutes: int, keys: tuple) -> DataFrame:
+    """Silences longer than ``gap_minutes`` between consecutive events of each key.
+
+    They are exactly the spaces between consecutive sessions, so only sessions
+    (bounded by time span / gap per key) are ordered per key.
+    """
+    sessions = device_sessions(events, gap_minutes, keys)
+    order = Window.partitionBy(*keys).orderBy("session_start")
+    return (
+        sessions.withColumn("next_start", F.lead("session_start").over(order))
+        .where(F.col("next_start").isNotNull())
+        .select(*keys, F.col("session_end").alias("last_before"), F.col("next_start").alias("first_after"))
+    )

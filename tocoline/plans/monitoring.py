@@ -56,6 +56,13 @@ def device_channel_coverage_daily(spark: SparkSession, folder: str) -> DataFrame
     return T.channel_coverage_daily(checked(spark, folder))
 
 
+def channel_reading_gaps(spark: SparkSession, folder: str, gap_minutes: int = 10) -> DataFrame:
+    """Per device and channel, silences between readings longer than ``gap_minutes``."""
+    return T.channel_reading_gaps(checked(spark, folder), gap_minutes).select(
+        "device", "channel", "last_before", "first_after", "silent_minutes"
+    )
+
+
 def code_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every component code in accepted messages."""
     return T.code_census(checked(spark, folder)).select("code", "elements", "records", "used")
