@@ -359,3 +359,22 @@ def test_channel_reading_gaps(spark, odd, world):
     got = {(r.device, r.channel, _utc(r.last_before), _utc(r.first_after))
            for r in monitoring.channel_reading_gaps(spark, odd).collect()}
     assert got == expected
+
+
+def test_channel_signal_loss(spark, odd, world):
+    device_times = collections.defaultdict(list)
+    for rec in world["accepted"].values():
+        if rec.key is not None:
+            device_times[_text(rec.key)].append(_utc(rec.timestamp))
+    for ts in device_times.values():
+        ts.sort()
+    gaps = {(r.device, r.channel, _utc(r.last_before), _utc(r.first_after))
+            for r in monitoring.channel_reading_gaps(spark, odd).collect()}
+    expected = set()
+    for device, ch, a, b in gaps:
+        inside = [t for t in device_times[device] if a <= t <= b]
+        if all((y - x).total_seconds() <= 600 for x, y in zip(inside, inside[1:])):
+            expected.add((device, ch, a, b))
+    got = {(r.device, r.channel, _utc(r.last_before), _utc(r.first_after))
+           for r in monitoring.channel_signal_loss(spark, odd).collect()}
+    assert got == expected

@@ -232,6 +232,43 @@ def channel_coverage_daily(checked: DataFrame) -> DataFrame:
     )
 
 
+def _reading_events(parsed: DataFrame) -> DataFrame:
+    comp = F.col("component")
+    found = F.filter(
+        F.array(
+            *[F.when(J.last_field(comp, ch, READING_FIELD).isNotNull(), F.lit(ch)) for ch in CHANNEL_CODES],
+            F.when(J.last_field(comp, SHARED_CODE, SHARED_FIELD).isNotNull(), F.lit(SHARED_CODE)),
+        ),
+        lambda c: c.isNotNull(),
+    )
+    return parsed.select(decode_utf8(F.col("key")).alias("device"), "timestamp", F.explode(found).alias("channel"))
+
+
+def channel_signal_loss(checked: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Channel silences during which the device itself never went quiet longer than the gap.
+
+    The device's accepted messages form activity sessions (gap-sized buckets,
+    each mapped to its session). A silence is signal loss when the session that
+    holds its last reading also reaches its next one: an equi-join on (device,
+    bucket of the last reading), no range join.
+    """
+    from tocoline.operators import sessions as SS
+
+    parsed = M.parse_checked(checked.where(F.col("error").isNull() & F.col("key").isNotNull()))
+    silences = channel_reading_gaps(checked, gap_minutes)
+    gap_ms = gap_minutes * 60_000
+    activity = SS.bucket_sessions(
+        SS.bucket_summary(parsed.select(decode_utf8(F.col("key")).alias("device"), "timestamp"), gap_minutes),
+        gap_minutes,
+    )
+    keyed = silences.withColumn("bucket", F.floor(F.unix_millis("last_before") / F.lit(gap_ms)))
+    return (
+        keyed.join(activity, ["device", "bucket"])
+        .where(F.col("session_end") >= F.col("first_after"))
+        .select("device", "channel", "last_before", "first_after", "silent_minutes")
+    )
+
+
 def channel_reading_gaps(checked: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Per device and channel, silences longer than ``gap_minutes`` between readings.
 
@@ -243,18 +280,7 @@ def channel_reading_gaps(checked: DataFrame, gap_minutes: int = 10) -> DataFrame
     from tocoline.operators import sessions as SS
 
     parsed = M.parse_checked(checked.where(F.col("error").isNull() & F.col("key").isNotNull()))
-    comp = F.col("component")
-    found = F.filter(
-        F.array(
-            *[F.when(J.last_field(comp, ch, READING_FIELD).isNotNull(), F.lit(ch)) for ch in CHANNEL_CODES],
-            F.when(J.last_field(comp, SHARED_CODE, SHARED_FIELD).isNotNull(), F.lit(SHARED_CODE)),
-        ),
-        lambda c: c.isNotNull(),
-    )
-    events = parsed.select(
-        decode_utf8(F.col("key")).alias("device"), "timestamp", F.explode(found).alias("channel")
-    )
-    gaps = SS.gaps_between(events, gap_minutes, ("device", "channel"))
+    gaps = SS.gaps_between(_reading_events(parsed), gap_minutes, ("device", "channel"))
     return gaps.withColumn(
         "silent_minutes",
         (F.unix_millis("first_after") - F.unix_millis("last_before")) / F.lit(60_000.0),

@@ -67,6 +67,36 @@ def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 10, keys: tuple
     ).drop("session")
 
 
+def bucket_sessions(buckets: DataFrame, gap_minutes: int = 10, keys: tuple = ("device",)) -> DataFrame:
+    """Each (keys, bucket) with the start and end of the session it belongs to.
+
+    One row per non-empty bucket, so the mapping is as large as the bucket summary.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    order = Window.partitionBy(*keys).orderBy("bucket")
+    numbered = (
+        buckets.withColumn("prev_bucket", F.lag("bucket").over(order))
+        .withColumn("prev_last", F.lag("last").over(order))
+        .withColumn(
+            "starts",
+            F.when(
+                F.col("prev_bucket").isNull()
+                | (F.col("prev_bucket") != F.col("bucket") - 1)
+                | (F.col("first") > F.col("prev_last") + gap),
+                1,
+            ).otherwise(0),
+        )
+        .withColumn("session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    per_session = Window.partitionBy(*keys, "session")
+    return numbered.select(
+        *keys,
+        "bucket",
+        F.min("first").over(per_session).alias("session_start"),
+        F.max("last").over(per_session).alias("session_end"),
+    )
+
+
 def device_sessions(events: DataFrame, gap_minutes: int = 10, keys: tuple = ("device",)) -> DataFrame:
     """Sessions of (keys, timestamp) rows, computed in batch."""
     return sessions_from_buckets(bucket_summary(events, gap_minutes, keys), gap_minutes, keys)

@@ -63,6 +63,11 @@ def channel_reading_gaps(spark: SparkSession, folder: str, gap_minutes: int = 10
     )
 
 
+def channel_signal_loss(spark: SparkSession, folder: str, gap_minutes: int = 10) -> DataFrame:
+    """Channel silences while the device kept sending: a detached transducer, not a monitor off."""
+    return T.channel_signal_loss(checked(spark, folder), gap_minutes)
+
+
 def code_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every component code in accepted messages."""
     return T.code_census(checked(spark, folder)).select("code", "elements", "records", "used")
