@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,10 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints, under
-    :func:`checkpoint_root`."""
-    base = checkpoint_root(spark)
-    path = base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh path for one run's tables and stream checkpoints, under
+    :func:`checkpoint_root`. Spark's writers create the folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
