@@ -11,6 +11,7 @@ from tocoline.llm import (
     bpe,
     decontaminate,
     exact_dedup,
+    jaccard_join,
     labelled,
     quality,
     sharding,
@@ -95,3 +96,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that documents with smaller ids have."""
     return passages.without_repeats(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
