@@ -169,18 +169,31 @@ def _common_shingles(described: DataFrame) -> np.ndarray:
     return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For 256 parts of the hash space, whether they hold an odd number of shingles.
+
+    Every bit in which two sets' parities differ is a difference of the sets.
+    """
+    held = np.bincount((mixed(shingles) & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``shingles`` as an array."""
+    """``doc_id``, its ``shingles`` as an array and their ``parities``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(_texts(batch))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "shingles"],
+                [
+                    batch.column("doc_id"),
+                    pa.array(sets, pa.list_(pa.int64())),
+                    pa.array([_parities(s.view(np.uint64)) for s in sets], pa.list_(pa.int64())),
+                ],
+                ["doc_id", "shingles", "parities"],
             )
 
-    return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
+    return docs.mapInArrow(listed, "doc_id long, shingles array<long>, parities array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -276,7 +289,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             break
         links = links.union(more)
         grouped = saved(_grouped(ends, links), f"grouped-{step}")
-    apart = saved(_with_all(split).join(tried, ["a", "b"], "left_anti"), "apart")
+    apart = saved(_with_all(split, sets).join(tried, ["a", "b"], "left_anti"), "apart")
     last = saved(_similar(apart, sets), "last-links")
     tied = links.union(last).union(copies.where("doc_id != first").select("first", "doc_id"))
     return join_with_nulls(
@@ -335,14 +348,14 @@ def _split_signatures(members: DataFrame, grouped: DataFrame) -> DataFrame:
     return rows.join(split.where("low < high").select("signature"), "signature")
 
 
-def _apart(a: DataFrame, b: DataFrame) -> DataFrame:
+def _apart(a: DataFrame, b: DataFrame, condition: str = "true") -> DataFrame:
     """Pairs of ``a`` and ``b`` with a signature in common, in different components and of
-    similar size."""
+    similar size, that meet the ``condition``."""
     a, b = a.alias("a"), b.alias("b")
+    near = f"100 * least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size)"
+    together = F.col("a.signature") == F.col("b.signature")
     return (
-        a.join(b, F.col("a.signature") == F.col("b.signature"))
-        .where("a.component != b.component")
-        .where(f"100 * least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size)")
+        a.join(b, together & F.expr(f"a.component != b.component and {near} and {condition}"))
         .select(F.expr("least(a.doc_id, b.doc_id) a"), F.expr("greatest(a.doc_id, b.doc_id) b"))
         .distinct()
     )
@@ -364,6 +377,16 @@ def _with_hub(split: DataFrame, links: DataFrame) -> DataFrame:
     return _apart(split, hubs)
 
 
-def _with_all(split: DataFrame) -> DataFrame:
-    """Each document with every other that shares a signature."""
-    return _apart(split, split.select("signature", "doc_id", "component", "size"))
+def _with_all(split: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document with every other that shares a signature and can be similar.
+
+    Sets of similarity s differ in at most (1 - s) / (1 + s) of their sizes' sum, so pairs
+    whose parities differ in more are left out while joining.
+    """
+    rows = split.join(sets.select("doc_id", "parities"), "doc_id")
+    differing = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(4))
+    return _apart(
+        rows,
+        rows,
+        f"a.doc_id < b.doc_id and {100 + SIMILARITY} * ({differing}) <= {100 - SIMILARITY} * (a.size + b.size)",
+    )
