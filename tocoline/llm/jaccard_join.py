@@ -115,8 +115,17 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For 256 parts of the hash space, whether they hold an odd number of shingles.
+
+    Every bit in which two sets' parities differ is a difference of the sets.
+    """
+    held = np.bincount((mixed(shingles) & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_ids(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and a 128-bit id of each document's shingle set.
+    """``doc_id``, ``n_shingles``, a 128-bit id and the parities of each document's shingles.
 
     The first row of a batch also has the shingles ``common`` in it, with their numbers
     of documents.
@@ -139,16 +148,20 @@ def _set_ids(docs: DataFrame) -> DataFrame:
                 [
                     batch.column("doc_id"),
                     *(pa.array(c, pa.int64()) for c in columns),
+                    pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
                     pa.array(
                         [list(common.items()), *[None] * (len(sets) - 1)][: len(sets)],
                         pa.map_(pa.int64(), pa.int64()),
                     ),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "common"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "parities", "common"],
             )
 
-    kinds = "doc_id long, n_shingles long, set_a long, set_b long, common map<long,long>"
-    return docs.mapInArrow(described, kinds)
+    return docs.mapInArrow(
+        described,
+        "doc_id long, n_shingles long, set_a long, set_b long, parities array<long>, "
+        "common map<long,long>",
+    )
 
 
 def _common_shingles(described: DataFrame) -> np.ndarray:
@@ -169,31 +182,18 @@ def _common_shingles(described: DataFrame) -> np.ndarray:
     return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """For 256 parts of the hash space, whether they hold an odd number of shingles.
-
-    Every bit in which two sets' parities differ is a difference of the sets.
-    """
-    held = np.bincount((mixed(shingles) & np.uint64(255)).astype(np.int64), minlength=256)
-    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
-
-
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, its ``shingles`` as an array and their ``parities``."""
+    """``doc_id`` and its ``shingles`` as an array."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.view(np.int64) for s in shingle_sets(_texts(batch))]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sets, pa.list_(pa.int64())),
-                    pa.array([_parities(s.view(np.uint64)) for s in sets], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "shingles", "parities"],
+                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                ["doc_id", "shingles"],
             )
 
-    return docs.mapInArrow(listed, "doc_id long, shingles array<long>, parities array<long>")
+    return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -218,10 +218,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     documents without words link with none. Rows without an id form no groups and have
     a null ``component_id``; rows with the same id count as one document.
 
-    Equal sets are joined first, by their ids. Of the documents that share a signature,
-    each is then compared with the smallest, which ties a group of near copies together
-    without comparing all pairs; and last, documents that share a signature but are
-    still apart are compared with each other, so that no link is lost.
+    Equal sets are joined first, by their ids. Then, of the documents that share a
+    signature, each is compared with the most linked one, which ties a group of near
+    copies together without comparing all pairs. Last, documents that share a signature
+    but are still apart are compared with each other, so that no link is lost.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "similar-documents")
@@ -234,10 +234,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
     described = saved(_set_ids(texts), "described")
-    known = described.where("doc_id is not null and n_shingles > 0")
+    known = described.where("doc_id is not null and n_shingles > 0").dropDuplicates(["doc_id"])
     first = known.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first"))
     copies = saved(
-        known.join(first, ["n_shingles", "set_a", "set_b"]).select("doc_id", "first", "n_shingles"),
+        known.join(first, ["n_shingles", "set_a", "set_b"]).select(
+            "doc_id", "first", F.col("n_shingles").alias("size"), "parities"
+        ),
         "copies",
     )
 
@@ -249,47 +251,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         keys = np.concatenate([np.zeros(0, np.uint64), *each])
         return keys, row, np.ones(len(keys), bool)
 
-    def originals(column: str, name: str) -> DataFrame:
-        return copies.select(
-            F.col("doc_id").alias(column), F.col("first").alias(name), F.col("n_shingles").alias(f"n_{name}")
-        )
-
-    proposed = (
-        shared_keys(texts.where("doc_id is not null"), signed, bucket_count(characters(docs) // 10))
-        .where("doc_id != first_id")
-        .select("doc_id", "first_id")
-        .distinct()
-        .join(originals("doc_id", "b"), "doc_id")
-        .join(originals("first_id", "a"), "first_id")
-        .where("a != b")
-        .select(
-            F.least("a", "b").alias("a"),
-            F.greatest("a", "b").alias("b"),
-            (100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")).alias("near"),
-        )
-        .distinct()
+    n_buckets = bucket_count(characters(docs) // 10)
+    shared = shared_keys(texts.where("doc_id is not null"), signed, n_buckets, firsts=True)
+    signed_by = saved(
+        shared.select("doc_id", F.col("key").alias("signature"))
+        .join(copies.select("doc_id", "first"), "doc_id")
+        .select(F.col("first").alias("doc_id"), "signature")
+        .distinct(),
+        "signed-by",
     )
-    pairs = saved(proposed, "pairs")
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    members = saved(_with_possible_partner(signed_by, copies), "members")
+    ends = saved(members.select("doc_id").distinct(), "ends")
     sets = saved(_sets(texts.join(ends, "doc_id").dropDuplicates(["doc_id"])), "sets")
-    links = saved(_similar(pairs.where("near"), sets), "links")
-    grouped = saved(_grouped(ends, links), "grouped")
-    tried = pairs.where("near").select("a", "b")
-    members = saved(_signed_sets(sets, common), "members")
+    links = tried = spark.createDataFrame([], "a long, b long")
     step = 0
     while True:
-        # documents still apart that share a signature: first each with the one that has
-        # most links, which is often what near copies were made from; in the end with all
         step += 1
+        grouped = saved(_grouped(ends, links), f"grouped-{step}")
         split = saved(_split_signatures(members, grouped), f"split-{step}")
         hubs = saved(_with_hub(split, links).join(tried, ["a", "b"], "left_anti"), f"hubs-{step}")
-        more = saved(_similar(hubs, sets), f"more-{step}")
+        more = saved(_similar(hubs, sets), f"links-{step}")
         tried = tried.union(hubs)
         if more.isEmpty():
             break
         links = links.union(more)
-        grouped = saved(_grouped(ends, links), f"grouped-{step}")
-    apart = saved(_with_all(split, sets).join(tried, ["a", "b"], "left_anti"), "apart")
+    apart = saved(_apart(split, split, "a.doc_id < b.doc_id").join(tried, ["a", "b"], "left_anti"), "apart")
     last = saved(_similar(apart, sets), "last-links")
     tied = links.union(last).union(copies.where("doc_id != first").select("first", "doc_id"))
     return join_with_nulls(
@@ -317,26 +303,26 @@ def _grouped(docs: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _signed_sets(sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """``doc_id``, ``size`` and each ``signature`` that several of the ``sets`` have."""
-
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = [s.values.to_numpy().view(np.uint64) for s in batch.column("shingles")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in each], pa.int64()),
-                    pa.array([signatures(s, common).view(np.int64) for s in each], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "size", "signatures"],
-            )
+def _can_be_similar() -> str:
+    """Condition on rows ``a`` and ``b``: by size and parities they may be similar enough.
 
-    rows = sets.mapInArrow(signed, "doc_id long, size long, signatures array<long>").select(
-        "doc_id", "size", F.explode("signatures").alias("signature")
+    Sets of similarity s differ in at most (1 - s) / (1 + s) of their sizes' sum.
+    """
+    differing = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(4))
+    return (
+        f"100 * least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size) and "
+        f"{100 + SIMILARITY} * ({differing}) <= {100 - SIMILARITY} * (a.size + b.size)"
     )
-    several = rows.groupBy("signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return rows.join(several.where("low < high").select("signature"), "signature")
+
+
+def _with_possible_partner(signed_by: DataFrame, traits: DataFrame) -> DataFrame:
+    """The signatures of documents that another document with one of them may be similar to,
+    with the documents' ``size`` and ``parities``."""
+    rows = signed_by.join(traits.select("doc_id", "size", "parities"), "doc_id")
+    a, b = rows.alias("a"), rows.alias("b")
+    together = F.col("a.signature") == F.col("b.signature")
+    partner = together & F.expr(f"a.doc_id != b.doc_id and {_can_be_similar()}")
+    return a.join(b, partner, "left_semi")
 
 
 def _split_signatures(members: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -349,24 +335,31 @@ def _split_signatures(members: DataFrame, grouped: DataFrame) -> DataFrame:
 
 
 def _apart(a: DataFrame, b: DataFrame, condition: str = "true") -> DataFrame:
-    """Pairs of ``a`` and ``b`` with a signature in common, in different components and of
-    similar size, that meet the ``condition``."""
+    """Pairs of ``a`` and ``b`` that share a signature, are in different components, may be
+    similar and meet the ``condition``."""
     a, b = a.alias("a"), b.alias("b")
-    near = f"100 * least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size)"
     together = F.col("a.signature") == F.col("b.signature")
+    apart = F.expr(f"a.component != b.component and {condition} and {_can_be_similar()}")
     return (
-        a.join(b, together & F.expr(f"a.component != b.component and {near} and {condition}"))
+        a.join(b, together & apart)
         .select(F.expr("least(a.doc_id, b.doc_id) a"), F.expr("greatest(a.doc_id, b.doc_id) b"))
         .distinct()
     )
 
 
 def _with_hub(split: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document with the most linked one that shares a signature."""
+    """Each document with the most linked one (the smallest id of such) that shares a signature."""
     ends = links.select(F.col("a").alias("doc_id")).union(links.select("b"))
     degree = ends.groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
     best = F.max(
-        F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "doc_id", "component", "size")
+        F.struct(
+            F.coalesce("degree", F.lit(0)).alias("degree"),
+            (-F.col("doc_id")).alias("order"),
+            "doc_id",
+            "component",
+            "size",
+            "parities",
+        )
     )
     hubs = (
         split.join(degree, "doc_id", "left")
@@ -375,18 +368,3 @@ def _with_hub(split: DataFrame, links: DataFrame) -> DataFrame:
         .select("signature", "hub.*")
     )
     return _apart(split, hubs)
-
-
-def _with_all(split: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each document with every other that shares a signature and can be similar.
-
-    Sets of similarity s differ in at most (1 - s) / (1 + s) of their sizes' sum, so pairs
-    whose parities differ in more are left out while joining.
-    """
-    rows = split.join(sets.select("doc_id", "parities"), "doc_id")
-    differing = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(4))
-    return _apart(
-        rows,
-        rows,
-        f"a.doc_id < b.doc_id and {100 + SIMILARITY} * ({differing}) <= {100 - SIMILARITY} * (a.size + b.size)",
-    )

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocoline.llm.joins import join_with_nulls
 from tocoline.llm.shared_keys import bucket_count, characters, shared_keys
 from tocoline.llm.words import groups, run_hashes, runs_within, word_hashes
 
@@ -113,7 +112,9 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
-    known = repeated_windows(texts.where("doc_id is not null"), window)
+    # both joins of the texts have this filter, so Spark shuffles them once
+    with_id = texts.where("doc_id is not null")
+    known = repeated_windows(with_id, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +137,10 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame
                 ["doc_id", "n_words", "n_removed", "repeats", "kept_sha256"],
             )
 
-    return join_with_nulls(texts, known, ["doc_id"], "left").mapInArrow(
+    without_id = texts.where("doc_id is null").withColumn(
+        "windows", F.lit(None).cast("array<bigint>")
+    )
+    return with_id.join(known, "doc_id", "left").unionByName(without_id).mapInArrow(
         cut,
         "doc_id long, n_words long, n_removed long, repeats array<array<long>>, kept_sha256 string",
     )

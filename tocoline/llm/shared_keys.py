@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys sorted together, about.
+# Keys sorted together, about, and bytes of documents that settle their keys together.
 BUCKET_KEYS = 1_500_000
+BATCH_BYTES = 16 << 20
 
 # Gives the keys (unsigned 64-bit) of a batch, the row of each, and whether it is
 # indexed: only keys that some document indexes are shared.
@@ -77,26 +78,31 @@ def shared_keys(
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, row, indexed = keys_of(batch)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            keys, held, first, indexed, new = _holders(keys & mask, ids[row], indexed)
-            single = np.ones(len(new), bool)
-            single[:-1] = new[1:]
-            shared = ~new | (firsts & ~single)
-            out = []
-            if shared.any():  # known already: passed on through a bucket of its own
-                parts = (keys[shared], held[shared], first[shared])
-                out.append(packed(-1 - int(ids[0]) % buckets, *parts))
-            keys, held, indexed = keys[new], held[new], indexed[new]
-            bucket = ((keys >> np.uint64(32)) & np.uint64(buckets - 1)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys = keys if wide else keys.astype(np.uint32)
-            for b in range(buckets):
-                some = order[ends[b] : ends[b + 1]]
-                if len(some):
-                    out.append(packed(b, keys[some], held[some], indexed[some]))
-            yield pa.RecordBatch.from_pylist(out, schema)
+            step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
+            for start in range(0, batch.num_rows, step):
+                yield settled(batch.slice(start, step))
+
+    def settled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, row, indexed = keys_of(batch)
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        keys, held, first, indexed, new = _holders(keys & mask, ids[row], indexed)
+        single = np.ones(len(new), bool)
+        single[:-1] = new[1:]
+        shared = ~new | (firsts & ~single)
+        out = []
+        if shared.any():  # known already: passed on through a bucket of its own
+            parts = (keys[shared], held[shared], first[shared])
+            out.append(packed(-1 - int(ids[0]) % buckets, *parts))
+        keys, held, indexed = keys[new], held[new], indexed[new]
+        bucket = ((keys >> np.uint64(32)) & np.uint64(buckets - 1)).astype(np.int64)
+        order = np.lexsort((held, bucket))  # runs of equal ids compress well
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        keys = keys if wide else keys.astype(np.uint32)
+        for b in range(buckets):
+            some = order[ends[b] : ends[b + 1]]
+            if len(some):
+                out.append(packed(b, keys[some], held[some], np.packbits(indexed[some])))
+        return pa.RecordBatch.from_pylist(out, schema)
 
     def match(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = key[0].as_py()
@@ -111,12 +117,13 @@ def shared_keys(
             return
         parts = [row for batch in batches for row in batch.to_pylist()]
 
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(p[name], kind) for p in parts])
-
-        keys, held, first, indexed, new = _holders(
-            joined("keys", np.uint64 if wide else np.uint32), joined("docs", np.int64), joined("indexed", bool)
-        )
+        docs = [np.frombuffer(p["docs"], np.int64) for p in parts]
+        flags = [
+            np.unpackbits(np.frombuffer(p["indexed"], np.uint8), count=len(d)).astype(bool)
+            for p, d in zip(parts, docs)
+        ]
+        keys = [np.frombuffer(p["keys"], np.uint64 if wide else np.uint32) for p in parts]
+        keys, held, first, indexed, new = _holders(*map(np.concatenate, (keys, docs, flags)))
         single = np.ones(len(new), bool)
         single[:-1] = new[1:]
         shared = indexed & (~new | (firsts & ~single))
