@@ -118,7 +118,7 @@ def _read(
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                stream = pa.BufferReader(content.as_buffer())
+                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b":
                     stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
                 rows, size = [], 0

@@ -44,9 +44,9 @@ def balanced_map(loads: dict[int, int], shards: int, slots: int = SLOTS) -> list
 def rebalanced_map(shard_of: list[int], loads: dict[int, int], shards: int) -> list[int]:
     """The map edited for the present ``loads`` and number of ``shards``, moving few slots.
 
-    The heaviest shard gives the lightest the largest slot that narrows their gap,
-    until none does; so a new shard only receives slots until it has its share.
-    Shards beyond ``shards`` are emptied first.
+    The heaviest shard gives the lightest the slot that best halves their gap, until
+    none narrows it. If there are new shards, only they receive slots. Shards beyond
+    ``shards`` are emptied first.
     """
     shard_of = list(shard_of)
     totals = [0] * shards
@@ -66,8 +66,10 @@ def rebalanced_map(shard_of: list[int], loads: dict[int, int], shards: int) -> l
 
     for slot in sorted(homeless, key=lambda s: (-loads.get(s, 0), s)):
         move(slot, totals.index(min(totals)))
+    receiving = [s for s in range(shards) if not held[s]] or range(shards)
     while True:
-        heavy, light = totals.index(max(totals)), totals.index(min(totals))
+        heavy = totals.index(max(totals))
+        light = min(receiving, key=totals.__getitem__)
         gap = totals[heavy] - totals[light]
         fitting = [s for s in held[heavy] if 0 < loads.get(s, 0) < gap]
         if not fitting:
