@@ -2,18 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
-
 from tocoline.plans import scoring
-from tocoline.sources.tables import SPREAD_SETTING
-
-
-@pytest.fixture(autouse=True)
-def scan_partitioning(spark):
-    # Plan shape as on a large input: keep the scan's own splits.
-    spark.conf.set(SPREAD_SETTING, "false")
-    yield
-    spark.conf.set(SPREAD_SETTING, "true")
 
 
 def _plan(df) -> str:
@@ -37,10 +26,3 @@ def test_each_message_is_parsed_once(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(scoring.validate_messages(spark, small))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
-
-
-def test_small_inputs_are_spread_over_all_cores(spark, small):
-    spark.conf.set(SPREAD_SETTING, "true")
-    df = scoring.build_requests(spark, small)
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "hashpartitioning(partition" in _plan(df)

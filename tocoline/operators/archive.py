@@ -8,6 +8,7 @@ tasks, not one task.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,9 +150,16 @@ def resume_offsets(commits: DataFrame, group: str = SCORING_GROUP, topic: str =
     return {r["partition"]: r["committed_offset"] for r in rows}
 
 
-def starting_offsets_json(offsets: dict, topic: str = INPUT_TOPIC) -> str:
-    """The Kafka source's ``startingOffsets`` option for a resume map."""
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+def starting_offsets_json(
+    offsets: dict, topic: str = INPUT_TOPIC, partitions: Iterable[int] = ()
+) -> str:
+    """The Kafka source's ``startingOffsets`` option for a resume map.
+
+    The source wants every partition named, so those of ``partitions`` without a
+    commit start at the earliest record (-2).
+    """
+    starts = dict.fromkeys(partitions, -2) | offsets
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(starts.items())}})
 
 
 def offset_lookup(offsets: dict, partition: Column, default: int = 0) -> Column:

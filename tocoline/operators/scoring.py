@@ -51,15 +51,21 @@ class HttpTransport:
 
     def __call__(self, url: str, body: str, headers: dict) -> tuple:
         parts = urlsplit(url)
-        key, conn = self._connection(parts.scheme, parts.netloc)
-        try:
-            conn.request("POST", parts.path or "/", body=body.encode("utf-8"), headers=headers)
-            response = conn.getresponse()
-            return response.status, response.read().decode("utf-8", "replace")
-        except Exception:
-            conn.close()
-            self._connections.pop(key, None)
-            raise
+        target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        for again in (True, False):
+            key, conn = self._connection(parts.scheme, parts.netloc)
+            kept_open = conn.sock is not None
+            try:
+                conn.request("POST", target, body=body.encode("utf-8"), headers=headers)
+                response = conn.getresponse()
+                return response.status, response.read().decode("utf-8", "replace")
+            except Exception as error:
+                conn.close()
+                self._connections.pop(key, None)
+                # the service may have closed an idle connection before this request
+                closed = isinstance(error, (http.client.RemoteDisconnected, ConnectionError))
+                if not (again and kept_open and closed):
+                    raise
 
     def close(self) -> None:
         for conn in self._connections.values():
@@ -71,12 +77,15 @@ def score_requests(
     routed: DataFrame,
     transport_factory: Callable[[], Transport] = HttpTransport,
     max_in_flight: int = 4,
+    on_failure: str = "record",
     url: str = "endpoint",
     payload: str = "payload",
 ) -> DataFrame:
     """Add ``status``, ``body``, ``sent_ms`` and ``answered_ms`` by posting each payload.
 
-    A connection failure gives NULL status, body and answer time. The load on the
+    A connection failure gives NULL status, body and answer time, or with
+    ``on_failure="fail"`` fails the task, as does an answer with an error status. Errors
+    of the transport's own code always surface. The load on the
     services is bounded by the number of tasks times ``max_in_flight``.
     ``transport_factory`` must be importable on executors (ship the package with
     ``addPyFile`` or as a wheel).
@@ -89,6 +98,7 @@ def score_requests(
     def run(batches: Iterator) -> Iterator:
         import time as clock
         from concurrent.futures import ThreadPoolExecutor
+        from http.client import HTTPException
 
         transport = transport_factory()
 
@@ -97,8 +107,12 @@ def score_requests(
             sent = clock.time_ns() // 1_000_000
             try:
                 status, text = transport(target, body, dict(headers))
-            except Exception:
+            except (OSError, HTTPException):
+                if on_failure == "fail":
+                    raise
                 return None, None, sent, None
+            if on_failure == "fail" and not 200 <= status < 300:
+                raise RuntimeError(f"{target} answered with status {status}")
             return status, text, sent, clock.time_ns() // 1_000_000
 
         try:

@@ -82,12 +82,15 @@ def resume_stream(
     The commit log gives one offset per partition; partitions without a commit
     start at the earliest offset (needs the spark-sql-kafka package).
     """
-    offsets = A.resume_offsets(commits_table(spark, folder), group, topic)
+    commits = commits_table(spark, folder)
+    offsets = A.resume_offsets(commits, group, topic)
+    # another group may have committed partitions that this one hasn't
+    known = commits.where(F.col("topic") == topic).select("partition").distinct().collect()
     return read_topic(
         spark,
         bootstrap_servers=bootstrap_servers,
         topic=topic,
-        starting_offsets=A.starting_offsets_json(offsets, topic) if offsets else "earliest",
+        starting_offsets=A.starting_offsets_json(offsets, topic, (r.partition for r in known)) if offsets else "earliest",
     )
 
 

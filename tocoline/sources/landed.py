@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tocoline.functions.text import decode_utf8
+
 # Declared schema of one uploaded line.
 LINE_SCHEMA = T.StructType(
     [
@@ -40,7 +42,7 @@ def read_landed_folder(spark: SparkSession, path: str, root: str | None = None)
         .load(path)
         .select("path", "content")
     )
-    pieces = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
+    pieces = F.split(decode_utf8(F.col("content")), "\n", -1)
     lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(
         pieces
     )

@@ -10,37 +10,11 @@ _SCHEMAS = {
     "monitor_records": RECORD_SCHEMA,
 }
 
-# Session setting: spread a table read in fewer splits than the session has cores
-# before parsing it (set to "false" to keep the scan's own partitioning).
-SPREAD_SETTING = "tocoline.spreadSmallInputs"
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
-    """Hash the rows on ``columns`` over at least ``partitions`` tasks (default: all cores).
-
-    For CPU-bound work (JSON parsing) that follows the scan directly: a file
-    written as one row group is otherwise one task. Inputs already read in at
-    least that many splits, as any large input is, are returned unchanged, so no
-    shuffle is added at scale. Turned off by the session setting
-    ``tocoline.spreadSmallInputs=false``.
-    """
-    spark = df.sparkSession
-    if spark.conf.get(SPREAD_SETTING, "true") != "true":
-        return df
-    try:
-        target = partitions or spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan's own splits
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target, *columns)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; known tables use their declared schema."""
     reader = spark.read

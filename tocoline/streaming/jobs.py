@@ -56,6 +56,11 @@ def requests_of_checked(checked: DataFrame, on_error: str, clock: Column | None
     return M.build_requests(M.split_channels(M.stamp_received(parsed, clock)))
 
 
+def _batch_folder(table: str, checkpoint: str, batch_id: int) -> str:
+    """Where a micro-batch's rows go: apart from those of streams with other checkpoints."""
+    return f"{table}/stream={TB.stream_id(checkpoint)}/batch={batch_id}"
+
+
 def stream_requests_to_table(
     records: DataFrame,
     table: str,
@@ -70,8 +75,8 @@ def stream_requests_to_table(
 
     ``fail``: a file sink (its commit log makes each micro-batch land once) and a
     rejected record stops the query. ``quarantine``: each micro-batch is validated
-    once (persisted), requests go to ``table/batch=<n>`` and rejected records to
-    ``quarantine/batch=<n>``, both overwritten if the batch is replayed.
+    once (persisted), requests go to ``table`` and rejected records to ``quarantine``,
+    each into a folder of the checkpoint and batch, overwritten if the batch is replayed.
     """
     checked = checked_stream(records)
     if on_error == "fail":
@@ -88,9 +93,9 @@ def stream_requests_to_table(
         try:
             requests_of_checked(batch, "quarantine").select(*REQUEST_COLUMNS).write.mode(
                 "overwrite"
-            ).parquet(f"{table}/batch={batch_id}")
+            ).parquet(_batch_folder(table, checkpoint, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                f"{quarantine}/batch={batch_id}"
+                _batch_folder(quarantine, checkpoint, batch_id)
             )
         finally:
             batch.unpersist()
@@ -104,7 +109,7 @@ def quarantine_bad_messages(
     accepted: str,
     quarantine: str,
     checkpoint: str,
-    on_error: str = "quarantine",
+    on_error: str = "fail",
     available_now: bool = False,
     interval: str | None = None,
     name: str | None = None,
@@ -122,9 +127,9 @@ def quarantine_bad_messages(
             stamped = M.stamp_received(good)
             stamped.select(
                 "topic", "partition", "offset", "timestamp", "start_time", "component", "kafka_receive_time"
-            ).write.mode("overwrite").parquet(f"{accepted}/batch={batch_id}")
+            ).write.mode("overwrite").parquet(_batch_folder(accepted, checkpoint, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                f"{quarantine}/batch={batch_id}"
+                _batch_folder(quarantine, checkpoint, batch_id)
             )
         finally:
             batch.unpersist()
@@ -161,7 +166,8 @@ def requests_per_minute(
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        TB.merge_versioned(spark, table, batch.withColumn("_new", F.lit(1)), batch_id, _newest_count)
+        rows = batch.withColumn("_new", F.lit(1))
+        TB.merge_versioned(spark, table, rows, batch_id, _newest_count, TB.stream_id(checkpoint))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
@@ -204,7 +210,7 @@ def device_session_buckets(
         if seen is not None:
             batch = TB.insert_if_absent(spark, seen, batch, ["topic", "partition", "offset"], tag=batch_id)
         summary = SS.bucket_summary(batch.select("device", "timestamp"), gap_minutes)
-        TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets)
+        TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets, TB.stream_id(checkpoint))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(_trigger(writer, available_now, interval), name)
@@ -249,7 +255,7 @@ def device_latest_state(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = latest_per_device(latest_state_rows(batch))
-        TB.merge_versioned(spark, table, rows, batch_id, latest_per_device)
+        TB.merge_versioned(spark, table, rows, batch_id, latest_per_device, TB.stream_id(checkpoint))
 
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
