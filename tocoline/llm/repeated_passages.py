@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tocoline.llm.shared_keys import bucket_count, characters, shared_keys
 from tocoline.llm.words import groups, run_hashes, runs_within, word_hashes
@@ -109,10 +110,10 @@ def without_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame
     judged on the texts as they came. Null and short texts lose nothing, nor do rows
     without an id; rows with the same id don't repeat each other.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    # both joins of the texts have this filter, so Spark shuffles them once
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # both joins read the same texts, unrenamed and so filtered, so Spark shuffles them once
     with_id = texts.where("doc_id is not null")
     known = repeated_windows(with_id, window)
 
