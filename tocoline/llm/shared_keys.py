@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Keys sorted together, about, and bytes of documents that settle their keys together.
-BUCKET_KEYS = 1_500_000
-BATCH_BYTES = 16 << 20
+BUCKET_KEYS = 600_000
+BATCH_BYTES = 8 << 20
 
 # Gives the keys (unsigned 64-bit) of a batch, the row of each, and whether it is
 # indexed: only keys that some document indexes are shared.
