@@ -200,6 +200,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets are similar enough."""
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+    # few pairs are left in later steps; only their sets need to be shuffled then
+    b = b.join(pairs.select("b"), "b", "left_semi")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(a, "a")
@@ -260,7 +262,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .distinct(),
         "signed-by",
     )
-    members = saved(_with_possible_partner(signed_by, copies), "members")
+    members = saved(_with_possible_partner(_telling(signed_by), copies), "members")
     ends = saved(members.select("doc_id").distinct(), "ends")
     sets = saved(_sets(texts.join(ends, "doc_id").dropDuplicates(["doc_id"])), "sets")
     links = tried = spark.createDataFrame([], "a long, b long")
@@ -315,6 +317,22 @@ def _can_be_similar() -> str:
     )
 
 
+def _telling(signed_by: DataFrame) -> DataFrame:
+    """``signed_by`` with one signature of those that exactly the same documents have.
+
+    Near copies share most of their signatures, and each further one would only propose
+    the same pairs again. Groups of documents are told apart by their size and two
+    64-bit hashes, which merge before the shuffle.
+    """
+    groups = signed_by.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
+    )
+    kept = groups.where("n > 1").groupBy("n", "x", "y").agg(F.min("signature").alias("signature"))
+    return signed_by.join(kept.select("signature"), "signature")
+
+
 def _with_possible_partner(signed_by: DataFrame, traits: DataFrame) -> DataFrame:
     """The signatures of documents that another document with one of them may be similar to,
     with the documents' ``size`` and ``parities``."""
