@@ -182,18 +182,64 @@ def _common_shingles(described: DataFrame) -> np.ndarray:
     return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of some parts of the hash space: whether it holds an odd number of shingles.
+
+    There are one to two bits for each shingle, in a power of two of 64-bit words. Half as
+    many words follow from joining both halves by exclusive or.
+    """
+    words = 1 << (len(shingles) // 64).bit_length()
+    held = mixed(shingles) & np.uint64(64 * words - 1)
+    odd = np.bincount(held.astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``shingles`` as an array."""
+    """``doc_id``, its ``shingles`` as an array and their ``outline``."""
+    longs = pa.list_(pa.int64())
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(_texts(batch))]
+            sets = list(shingle_sets(_texts(batch)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "shingles"],
+                [
+                    batch.column("doc_id"),
+                    pa.array([s.view(np.int64) for s in sets], longs),
+                    pa.array([outline(s) for s in sets], longs),
+                ],
+                ["doc_id", "shingles", "outline"],
             )
 
-    return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
+    return docs.mapInArrow(listed, "doc_id long, shingles array<long>, outline array<long>")
+
+
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that may be similar enough by their sets' outlines.
+
+    Every bit in which outlines differ is a difference of the sets, and sets of similarity
+    s differ in at most (1 - s) / (1 + s) of their sizes' sum. Outlines take a small part of
+    the room of the sets, which then need to meet for few other than similar ones.
+    """
+    sized = sets.select("doc_id", "outline", F.size("shingles").alias("size"))
+    a, b = (
+        sized.select(F.col("doc_id").alias(n), F.struct("outline", "size").alias(f"of_{n}"))
+        for n in "ab"
+    )
+
+    def folded(bits: str, words: str) -> str:
+        halves = f"slice({bits}, 1, {words}), slice({bits}, {words} + 1, {words})"
+        return f"if(size({bits}) > {words}, zip_with({halves}, (x, y) -> x ^ y), {bits})"
+
+    words = "least(size(of_a.outline), size(of_b.outline))"
+    both = f"{folded('of_a.outline', words)}, {folded('of_b.outline', words)}"
+    differing = f"aggregate(zip_with({both}, (x, y) -> bit_count(x ^ y)), 0, (n, m) -> n + m)"
+    limit = f"{100 - SIMILARITY} * (of_a.size + of_b.size)"
+    return (
+        pairs.join(a, "a")
+        .join(b, "b")
+        .where(F.expr(f"{100 + SIMILARITY} * {differing} <= {limit}"))
+        .select("a", "b")
+    )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -272,13 +318,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         grouped = saved(_grouped(ends, links), f"grouped-{step}")
         split = saved(_split_signatures(members, grouped), f"split-{step}")
         hubs = saved(_with_hub(split, links).join(tried, ["a", "b"], "left_anti"), f"hubs-{step}")
-        more = saved(_similar(hubs, sets), f"links-{step}")
+        near = saved(_close(hubs, sets), f"near-{step}")
+        more = saved(_similar(near, sets), f"links-{step}")
         tried = tried.union(hubs)
         if more.isEmpty():
             break
         links = links.union(more)
     apart = saved(_apart(split, split, "a.doc_id < b.doc_id").join(tried, ["a", "b"], "left_anti"), "apart")
-    last = saved(_similar(apart, sets), "last-links")
+    last = saved(_similar(saved(_close(apart, sets), "near"), sets), "last-links")
     tied = links.union(last).union(copies.where("doc_id != first").select("first", "doc_id"))
     return join_with_nulls(
         described.select("doc_id", "n_shingles"),

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Texts are hashed together up to this many bytes; a longer text is hashed alone.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
