@@ -79,12 +79,55 @@ def test_answer_stamp_replaces_an_existing_key_in_place(spark):
     assert reasons[4] == "not_an_object" and reasons[5] == "http_error"
 
 
-def test_routes_reading_unknown_fields_are_refused(spark):
+def test_routes_may_read_any_field(spark):
     import dataclasses
 
-    import pytest
-
-    bad = dataclasses.replace(DEFAULT_ROUTES[0], reading_field="bpm")
-    df = spark.createDataFrame([], "start_time string, component array<struct<code:string,hr:string,value:string>>")
-    with pytest.raises(ValueError, match="bpm"):
-        R.split_routed(df, [bad])
+    from tocoline.operators import messages as M
+
+    routes = [dataclasses.replace(DEFAULT_ROUTES[0], reading_field="bpm"), DEFAULT_ROUTES[1]]
+    # a message made up for this test
+    text = (
+        '{"component":[{"code":"fhr1","hr":1,"bpm":[140,2.5]},{"code":"fhr2","hr":7},'
+        '{"code":"utrine","value":"x"}],"kafka_start_time":5}'
+    )
+    df = spark.createDataFrame([(text,)], "value_text string")
+    parsed = M.parse_messages(df, fields=R.fields_read(routes))
+    pairs = R.split_routed(parsed, routes).select("channel", "hr", "uterine").collect()
+    assert sorted(map(tuple, pairs)) == [("fhr1", "[140,2.5]", '"x"'), ("fhr2", "7", '"x"')]
+
+
+def test_repeated_keys_and_long_decimals_at_any_depth(spark):
+    # answers made up for this test
+    cases = {
+        '{"a":{"b":{"d":{"c":1,"c":2}}}}': '{"a":{"b":{"d":{"c":2}}}}',
+        '{"a":[[{"b":[{"c":{"x":1,"y":{},"x":{"z":0,"z":[]}}}]}]]}': '{"a":[[{"b":[{"c":{"x":{"z":[]},"y":{}}}]}]]}',
+        '{"a":2e23,"b":[2e23,-2e23],"c":{"d":2.82879384806159E17}}': '{"a":2.0E23,"b":[2.0E23,-2.0E23],"c":{"d":2.82879384806159E17}}',
+        '{"a":{"s":"1.9999999999999998E23","t":"x:","u":"{,\\"}","é":null}}': '{"a":{"s":"1.9999999999999998E23","t":"x:","u":"{,\\"}","é":null}}',
+        '{"a":1.2345678901234568E-5,"b":[],"c":[{}]}': '{"a":1.2345678901234568E-5,"b":[],"c":[{}]}',
+    }
+    rows = [(i, "fhr1", 200, body, 3) for i, body in enumerate(cases)]
+    df = spark.createDataFrame(rows, "reply_id long, channel string, status int, body string, answered_ms long")
+    found = P.stamp_responses(df, DEFAULT_ROUTES).orderBy("reply_id").collect()
+    stamp = ',"Prediction_Received_FHR1_Time":3}'
+    assert [r["response"] for r in found] == [text[:-1] + stamp for text in cases.values()]
+
+
+def test_decimals_are_the_shortest_that_read_back_equal(spark):
+    import json
+    import random
+
+    r = random.Random(3)
+    numbers = [float(f"{r.randrange(1, 10 ** r.randrange(1, 18))}e{r.randrange(-40, 40)}") for _ in range(1500)]
+    numbers += [r.uniform(1e17, 1e18) for _ in range(500)]
+    df = spark.createDataFrame(
+        [(1, "fhr1", 200, json.dumps({"a": numbers}), 3)],
+        "reply_id long, channel string, status int, body string, answered_ms long",
+    )
+    text = P.stamp_responses(df, DEFAULT_ROUTES).first()["response"]
+    written = text[text.index("[") + 1 : text.index("]")].split(",")
+
+    def digits(number: str) -> int:
+        return len(number.lower().split("e")[0].replace(".", "").strip("-0"))
+
+    assert [float(w) for w in written] == numbers
+    assert [w for w, n in zip(written, numbers) if digits(w) > digits(repr(n))] == []

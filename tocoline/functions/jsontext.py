@@ -17,24 +17,24 @@ text for everything else.
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tocoline.config import CHANNEL_CODES, SHARED_CODE
 
-ELEMENT_DDL = "struct<code:string,hr:string,value:string>"
+# Fields kept of each component besides its code.
+ELEMENT_FIELDS = ("hr", "value")
 MESSAGE_DDL = "struct<component:string,kafka_start_time:string,kafka_receive_time:string>"
 
 _channels_sql = ", ".join(f"'{c}'" for c in CHANNEL_CODES)
 
 
-# How many levels inside a value repeated keys are collapsed; deeper objects keep
-# their text as written.
-NESTED_DEPTH = 2
-
-_lambda_ids = itertools.count()
+# Tokens of compact JSON text: keys with their colon, strings, brackets, other values.
+_TOKENS = r'"(?:[^"\\]|\\.)*+":?|[{}\[\]]|[^{}\[\],:"]+'
+# Decimals that Java may print with more digits than they need.
+_LONG_DECIMAL = r"[0-9]\.[0-9]{15,}E"
 
 
 def key_json_sql(key: str) -> str:
@@ -42,57 +42,85 @@ def key_json_sql(key: str) -> str:
     return f"substr(to_json(array({key})), 2, length(to_json(array({key}))) - 2)"
 
 
-def json_text_sql(raw: str, leaf: str, depth: int | None = None) -> str:
+def json_text_sql(raw: str, leaf: str) -> str:
     """SQL for the JSON text of one value, from its STRING read and VARIANT read.
 
-    Objects (and arrays holding objects) are re-rendered member by member down to
-    ``depth`` levels (default :data:`NESTED_DEPTH`), so a repeated key keeps its
-    first position and last value there; other values keep the text ``from_json``
-    gives. A container is first bound to a lambda variable, so each level refers
-    to its value by name and the expression grows linearly with the depth.
+    Values that hold objects or long decimals are written anew by
+    :func:`settled_sql`; others keep the text ``from_json`` gives.
     """
-    depth = NESTED_DEPTH if depth is None else depth
-    head = (
+    unsettled = (
+        f"(substr({raw}, 1, 1) IN ('{{', '[') AND contains({raw}, '{{')) "
+        f"OR (contains({raw}, 'E') AND {raw} RLIKE r'{_LONG_DECIMAL}')"
+    )
+    return (
         f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN is_variant_null({leaf}) THEN 'null' "
         f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
+        f"WHEN {unsettled} THEN {settled_sql(raw)} ELSE {raw} END"
     )
-    if depth <= 0:
-        return head + f"ELSE {raw} END"
-    z = f"z{next(_lambda_ids)}"
-    container = _container_sql(f"{z}.r", f"{z}.v", depth)
-    bound = f"element_at(transform(array(named_struct('r', {raw}, 'v', {leaf})), {z} -> {container}), 1)"
-    is_container = f"(substr({raw}, 1, 1) = '{{' OR (substr({raw}, 1, 1) = '[' AND instr({raw}, '{{') > 0))"
-    return head + f"WHEN {is_container} THEN {bound} ELSE {raw} END"
 
 
-def _container_sql(raw: str, leaf: str, depth: int) -> str:
-    """SQL rendering an object or an array (``raw``/``leaf`` are bound names).
+def settled_sql(raw: str) -> str:
+    """SQL for compact JSON text with each key once and decimals at their shortest.
 
-    Object members and array items become one list of (quoted key or NULL, raw
-    text, VARIANT) rendered by a single member expression, so each level embeds
-    the next one once.
+    At any depth, a repeated key keeps its first position and last value. One pass over
+    the tokens keeps a list of the containers that are open, the innermost last; a
+    container's text becomes a value of the one around it when it closes.
     """
-    n = next(_lambda_ids)
-    kv, x, y, m = f"okv{n}", f"ax{n}", f"ay{n}", f"mem{n}"
-    is_object = f"substr({raw}, 1, 1) = '{{'"
-    var_map = f"try_variant_get({leaf}, '$', 'map<string,variant>')"
-    entries = distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,string>'))", f"{n}")
-    members = (
-        f"transform({entries}, {kv} -> named_struct('k', {key_json_sql(kv + '.key')}, "
-        f"'r', {kv}.value, 'v', element_at({var_map}, {kv}.key)))"
-    )
-    items = (
-        f"zip_with(from_json({raw}, 'array<string>'), try_variant_get({leaf}, '$', 'array<variant>'), "
-        f"({x}, {y}) -> named_struct('k', CAST(NULL AS STRING), 'r', {x}, 'v', {y}))"
-    )
-    value = json_text_sql(f"{m}.r", f"{m}.v", depth - 1)
-    rendered = (
-        f"transform(IF({is_object}, {members}, {items}), "
-        f"{m} -> concat(coalesce(concat({m}.k, ':'), ''), {value}))"
+    entry = "struct<key:string,value:string>"
+    none = f"CAST(array() AS array<{entry}>)"
+
+    def opened(bracket: str) -> str:
+        return f"named_struct('bracket', {bracket}, 'key', CAST(NULL AS STRING), 'entries', {none})"
+
+    def with_value(levels: str, value: str) -> str:
+        top = f"element_at({levels}, -1)"
+        added = f"array_append({top}.entries, named_struct('key', {top}.key, 'value', {value}))"
+        return (
+            f"concat(slice({levels}, 1, size({levels}) - 1), array(named_struct("
+            f"'bracket', {top}.bracket, 'key', CAST(NULL AS STRING), 'entries', {added})))"
+        )
+
+    top = "element_at(lv, -1)"
+    keyed = (
+        "concat(slice(lv, 1, size(lv) - 1), array(named_struct("
+        f"'bracket', {top}.bracket, 'key', tk, 'entries', {top}.entries)))"
+    )
+    entries = f"IF({top}.bracket = '{{', {distinct_entries_sql(f'{top}.entries', 's')}, {top}.entries)"
+    members = f"transform({entries}, en -> concat(coalesce(en.key, ''), en.value))"
+    closed = f"concat({top}.bracket, array_join({members}, ','), tk)"
+    step = (
+        f"CASE WHEN tk IN ('{{', '[') THEN array_append(lv, {opened('tk')}) "
+        f"WHEN tk IN ('}}', ']') THEN {with_value('slice(lv, 1, size(lv) - 1)', closed)} "
+        f"WHEN right(tk, 1) = ':' THEN {keyed} "
+        f"ELSE {with_value('lv', shortest_decimal_sql('tk'))} END"
+    )
+    return (
+        f"aggregate(regexp_extract_all({raw}, r'{_TOKENS}', 0), array({opened("''")}), "
+        f"(lv, tk) -> {step}, lv -> lv[0].entries[0].value)"
+    )
+
+
+def shortest_decimal_sql(number: str) -> str:
+    """SQL for a JSON value; a decimal such as ``1.9999999999999998E23`` gets the fewest
+    digits that read back as the same double (``2.0E23``)."""
+    digits = f"regexp_replace(split_part({number}, 'E', 1), '[-.]', '')"
+    exponent = f"CAST(split_part({number}, 'E', 2) AS INT)"
+    # the number rounded to n digits, as an integer
+    unit = f"CAST(rpad('1', length({digits}) - n + 1, '0') AS BIGINT)"
+    rounded = f"CAST((CAST({digits} AS BIGINT) + {unit} div 2) div {unit} AS STRING)"
+    forms = (
+        f"transform(sequence(1, length({digits})), n -> "
+        f"named_struct('d', {rounded}, 'e', {exponent} - n + 1))"
+    )
+    same = f"CAST(concat(f.d, 'E', f.e) AS DOUBLE) = abs(CAST({number} AS DOUBLE))"
+    text = (
+        f"concat(IF(left({number}, 1) = '-', '-', ''), left(f.d, 1), '.', "
+        "coalesce(nullif(rtrim('0', substr(f.d, 2)), ''), '0'), 'E', f.e + length(f.d) - 1)"
     )
     return (
-        f"concat(IF({is_object}, '{{', '['), array_join({rendered}, ','), IF({is_object}, '}}', ']'))"
+        f"IF({number} RLIKE r'^-?{_LONG_DECIMAL}', "
+        f"transform(filter({forms}, f -> {same}), f -> {text})[0], {number})"
     )
 
 
@@ -171,35 +199,46 @@ def validation_error(text: str, variant: str) -> Column:
     return F.expr(sql)
 
 
-def _element_sql(raw_elem: str, var_elem: str) -> str:
+def _element_sql(raw_elem: str, var_elem: str, names: Sequence[str]) -> str:
     def leaf(name: str) -> str:
-        return f"variant_get({var_elem}, '$.{name}')"
+        return f"element_at(try_variant_get({var_elem}, '$', 'map<string,variant>'), {_literal(name)})"
 
-    return (
-        "named_struct("
-        f"'code', {code_text_sql(raw_elem + '.code', leaf('code'))}, "
-        f"'hr', {json_text_sql(raw_elem + '.hr', leaf('hr'))}, "
-        f"'value', {json_text_sql(raw_elem + '.value', leaf('value'))})"
-    )
+    code = code_text_sql(f"{raw_elem}.code", f"variant_get({var_elem}, '$.code')")
+    parts = ["'code'", code]
+    for name in names:
+        known = name in ELEMENT_FIELDS
+        view = f"variant_get({var_elem}, '$.{name}')" if known else leaf(name)
+        parts += [_literal(name), json_text_sql(f"{raw_elem}.{_quoted(name)}", view)]
+    return f"named_struct({', '.join(parts)})"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def components(fields: str, variant: str) -> Column:
-    """Ordered component list of an accepted message.
+def components(fields: str, variant: str, names: Sequence[str] = ELEMENT_FIELDS) -> Column:
+    """Ordered component list of an accepted message: each ``code`` and the fields ``names``.
 
     An array is taken in order; an object is walked by its values in document
     order (a repeated key keeps its first position and last value). Null or
     scalar components give NULL.
     """
     raw = f"{fields}.component"
+    element = f"struct<code:string,{','.join(f'{_quoted(n)}:string' for n in names)}>"
     var_arr = f"try_variant_get({variant}, '$.component', 'array<variant>')"
     var_map = f"try_variant_get({variant}, '$.component', 'map<string,variant>')"
     from_array = (
-        f"zip_with(from_json({raw}, 'array<{ELEMENT_DDL}>'), {var_arr}, "
-        f"(p, e) -> {_element_sql('p', 'e')})"
+        f"zip_with(from_json({raw}, {_literal(f'array<{element}>')}), {var_arr}, "
+        f"(p, e) -> {_element_sql('p', 'e', names)})"
     )
+    entries = f"map_entries(from_json({raw}, {_literal(f'map<string,{element}>')}))"
     from_object = (
-        f"transform({distinct_entries_sql(f"map_entries(from_json({raw}, 'map<string,{ELEMENT_DDL}>'))")}, "
-        f"kv -> {_element_sql('kv.value', f'element_at({var_map}, kv.key)')})"
+        f"transform({distinct_entries_sql(entries)}, "
+        f"kv -> {_element_sql('kv.value', f'element_at({var_map}, kv.key)', names)})"
     )
     return F.expr(
         f"CASE WHEN {var_arr} IS NOT NULL THEN {from_array} "

@@ -98,20 +98,26 @@ def start_time_text() -> Column:
     return J.field_text(_F, _V, "kafka_start_time")
 
 
-def parse_checked(accepted: DataFrame) -> DataFrame:
-    """Add ``start_time``, ``incoming_receive_time`` and ``component`` to accepted rows."""
+def parse_checked(accepted: DataFrame, fields: Sequence[str] = J.ELEMENT_FIELDS) -> DataFrame:
+    """Add ``start_time``, ``incoming_receive_time`` and ``component`` to accepted rows.
+
+    Components keep their code and the ``fields`` named.
+    """
     return drop_internal(
         accepted.withColumn("start_time", start_time_text())
         .withColumn("incoming_receive_time", J.field_text(_F, _V, "kafka_receive_time"))
-        .withColumn("component", J.components(_F, _V))
+        .withColumn("component", J.components(_F, _V, fields))
     )
 
 
 def parse_messages(
-    decoded: DataFrame, text: str = "value_text", on_error: str = "quarantine"
+    decoded: DataFrame,
+    text: str = "value_text",
+    on_error: str = "quarantine",
+    fields: Sequence[str] = J.ELEMENT_FIELDS,
 ) -> DataFrame:
     """Accepted messages with start time and ordered components as JSON text."""
-    return parse_checked(enforce(check_messages(decoded, text), on_error))
+    return parse_checked(enforce(check_messages(decoded, text), on_error), fields)
 
 
 def stamp_received(parsed: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -132,7 +132,8 @@ def channel_pairs_fhr3(spark: SparkSession, folder: str) -> DataFrame:
 def configured_channel_pairs(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
     """Pairs for every enabled route of the route table, reading the fields it names."""
     routes = R.enabled_routes(read_table(spark, folder, "channel_routes"))
-    pairs = R.split_routed(stamped_messages(spark, folder, on_error), routes)
+    parsed = M.parse_messages(decoded(spark, folder), on_error=on_error, fields=R.fields_read(routes))
+    pairs = R.split_routed(M.stamp_received(parsed), routes)
     return pairs.select(
         *C,
         "channel",
