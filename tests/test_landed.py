@@ -98,3 +98,20 @@ def test_topic_overlap_matches_a_direct_join(spark, odd):
                 expected[(r.file_name, r.line_number)] = (device, start, n, *first)
     got = {(r[0], r[1]): tuple(r[2:]) for r in landed.landed_topic_overlap(spark, odd).collect()}
     assert got == expected
+
+
+def test_rejected_lines_and_records_are_set_aside(spark, small, tmp_path):
+    from tocoline.plans import reconcile, scoring
+
+    aside = str(tmp_path / "lines")
+    landed.landed_requests(spark, small, output=str(tmp_path / "requests"), quarantine=aside)
+    bad = landed.line_errors(spark, small).where("error is not null")
+    assert spark.read.parquet(aside).count() == bad.count() > 0
+
+    reconcile.run_replay(spark, small, str(tmp_path / "replay"))
+    rejected = spark.read.parquet(str(tmp_path / "replay" / "rejected"))
+    expected = scoring.validate_messages(spark, small).where("error is not null")
+    assert rejected.count() == expected.count() > 0
+    assert rejected.select("partition", "offset", "error").exceptAll(
+        expected.select("partition", "offset", "error")
+    ).isEmpty()

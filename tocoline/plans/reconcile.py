@@ -82,11 +82,16 @@ def run_replay(
     spark: SparkSession, folder: str, output: str, on_error: str = "quarantine"
 ) -> DataFrame:
     """Replay and write: results as Parquet partitioned by channel under
-    ``output/results``, result lines as text under ``output/lines``.
+    ``output/results``, result lines as text under ``output/lines`` and, with
+    ``quarantine``, rejected records with their bytes and error under ``output/rejected``.
 
     The results are computed once and written; the lines are read back from the
     written results, so the job clock is read once per record.
     """
+    if on_error == "quarantine":
+        checked = M.check_messages(S.decoded(spark, folder), fields=False)
+        rejected = M.rejected(checked).select(*M.COORDINATES, "key", "value", "error")
+        rejected.write.mode("errorifexists").parquet(f"{output}/rejected")
     results_path = f"{output}/results"
     replayed_results(spark, folder, on_error).write.mode("errorifexists").partitionBy(
         "channel"
