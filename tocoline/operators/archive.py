@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocoline.config import INPUT_TOPIC, SCORING_GROUP
@@ -20,8 +20,6 @@ RECORD_FIELDS = ["key", "value", "timestamp", "timestampType"]
 # Offsets are grouped in blocks of this many for gap finding, so no task sorts
 # more than one block of one partition.
 OFFSET_BLOCK = 1 << 20
-MAX_PARTITIONS = 100_000
-MAX_GROUPS = 10_000
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
@@ -32,26 +30,30 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` made from records, one for each record (and ``keys``) of those that copies gave."""
+    return rows.dropDuplicates([*RECORD_KEY, *keys])
+
+
 def drop_retried_messages(records: DataFrame) -> DataFrame:
     """Collapse producer retries: equal partition, key and value bytes, any offsets.
 
     Records are first reduced to one per coordinate. Each retry group keeps its
     lowest offset; ``retries`` is the group size minus one. Null keys and null
     values each compare equal to themselves (grouping treats NULL as one value).
+    Values are told apart by their SHA-256, and only those kept are fetched.
     """
-    once = dedupe_records(records.select(*RECORD_KEY, "key", "value", "timestamp"))
+    digests = records.select(*RECORD_KEY, "key", "timestamp", F.sha2("value", 256).alias("digest"))
     first = F.min_by(F.struct("offset", "timestamp"), F.col("offset"))
-    return (
-        once.groupBy("topic", "partition", "key", "value")
-        .agg(first.alias("first"), F.count(F.lit(1)).alias("size"))
-        .select(
-            "partition",
-            F.col("first.offset").alias("offset"),
-            "key",
-            "value",
-            F.col("first.timestamp").alias("timestamp"),
-            (F.col("size") - 1).alias("retries"),
-        )
+    kept = (
+        first_copies(digests)
+        .groupBy("topic", "partition", "key", "digest")
+        .agg(first.alias("first"), (F.count(F.lit(1)) - 1).alias("retries"))
+        .select("topic", "partition", "first.*", "retries")
+    )
+    found = records.select(*RECORD_KEY, "key", "value").join(kept, RECORD_KEY)
+    return first_copies(found).select(
+        "partition", "offset", "key", "value", "timestamp", "retries"
     )
 
 
@@ -136,18 +138,11 @@ def latest_commits(commits: DataFrame, topic: str | None = INPUT_TOPIC) -> DataF
 def resume_offsets(commits: DataFrame, group: str = SCORING_GROUP, topic: str = INPUT_TOPIC) -> dict:
     """``{partition: offset}`` a group resumes from (its latest commit per partition).
 
-    Read to the driver: one entry per topic partition, checked against
-    ``MAX_PARTITIONS``.
+    The Kafka source takes its starting offsets from the driver: one entry per topic
+    partition.
     """
-    rows = (
-        latest_commits(commits.where(F.col("group_id") == F.lit(group)), topic)
-        .select("partition", "committed_offset")
-        .limit(MAX_PARTITIONS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError("more topic partitions than expected for a resume map")
-    return {r["partition"]: r["committed_offset"] for r in rows}
+    latest = latest_commits(commits.where(F.col("group_id") == F.lit(group)), topic)
+    return {r.partition: r.committed_offset for r in latest.collect()}
 
 
 def starting_offsets_json(
@@ -162,40 +157,25 @@ def starting_offsets_json(
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(starts.items())}})
 
 
-def offset_lookup(offsets: dict, partition: Column, default: int = 0) -> Column:
-    """Literal map lookup of a partition's offset (no join)."""
-    if not offsets:
-        return F.lit(default).cast("bigint")
-    pairs = []
-    for p, o in sorted(offsets.items()):
-        pairs += [F.lit(int(p)), F.lit(int(o)).cast("bigint")]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), partition), F.lit(default).cast("bigint"))
-
-
-def resume_from_commits(records: DataFrame, offsets: dict) -> DataFrame:
-    """Records at or after their partition's resume offset (0 without a commit)."""
-    resume = offset_lookup(offsets, F.col("partition"))
-    return records.withColumn("resume_offset", resume).where(F.col("offset") >= F.col("resume_offset"))
-
-
-def group_ids(commits: DataFrame) -> list[str]:
-    """Consumer groups present in the commit log (configuration-sized, checked)."""
-    rows = commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError("more consumer groups than expected")
-    return sorted(r["group_id"] for r in rows)
+def resume_from_commits(
+    records: DataFrame, commits: DataFrame, group: str = SCORING_GROUP, topic: str = INPUT_TOPIC
+) -> DataFrame:
+    """Records of ``topic`` at or after their partition's resume offset (0 without a commit)."""
+    latest = latest_commits(commits.where(F.col("group_id") == F.lit(group)), topic)
+    resume = latest.select("partition", F.col("committed_offset").alias("resume_offset"))
+    return (
+        records.join(resume, "partition", "left")
+        .withColumn("resume_offset", F.coalesce("resume_offset", F.lit(0).cast("bigint")))
+        .where(F.col("offset") >= F.col("resume_offset"))
+    )
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame, topic: str = INPUT_TOPIC) -> DataFrame:
     """Per group and archived partition, how far the latest commit trails the end offset."""
     ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    groups = group_ids(commits)
-    per_group = ends.select(
-        F.explode(F.array(*[F.lit(g) for g in groups]) if groups else F.array().cast("array<string>")).alias(
-            "group_id"
-        ),
-        "partition",
-        "end_offset",
+    groups = commits.select(F.collect_set("group_id")).scalar()
+    per_group = ends.withColumn("groups", groups).select(
+        F.explode("groups").alias("group_id"), "partition", "end_offset"
     )
     latest = latest_commits(commits, topic).drop("topic")
     return (

@@ -2,12 +2,16 @@
 
 Every metric is a grouped aggregation whose partial results merge map-side
 (counts, sums, min/max, HyperLogLog, quantile sketches), so one hot device or
-channel costs a share of each task, never a task of its own.
+channel costs a share of each task, never a task of its own. Messages are parsed
+where they are read: repeated copies of a record are left out afterwards, when only
+the few small columns a metric needs are still there to shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocoline.config import CHANNEL_CODES, READING_FIELD, SHARED_CODE, SHARED_FIELD
@@ -19,12 +23,13 @@ from tocoline.operators import sessions as SS
 
 PERCENTILE_ACCURACY = 1000  # rank error at most 1/1000 of the group
 DISTINCT_RSD = 0.01  # HyperLogLog relative standard deviation
+# Codes of heart rates, the mother's last.
+RATE_CODES = (*CHANNEL_CODES, "mhr")
 
 
-def unique_checked(records: DataFrame) -> DataFrame:
-    """Input-topic records once per coordinate, decoded and validated (parse columns kept)."""
-    once = A.dedupe_records(records.select(*A.RECORD_KEY, "key", "value", "timestamp")).drop("copies")
-    return M.check_messages(M.decode_values(once))
+def checked(records: DataFrame) -> DataFrame:
+    """Records decoded and validated (parse columns kept), with any copies among them."""
+    return M.check_messages(M.decode_values(records))
 
 
 def with_lag(checked: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def ingest_lag_percentiles(checked: DataFrame) -> DataFrame:
     """Hourly producer-to-broker delay with approximate percentiles."""
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
-        with_lag(checked)
+        A.first_copies(with_lag(checked).select(*A.RECORD_KEY, "timestamp", "lag_ms"))
         .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
         .agg(F.count(F.lit(1)).alias("records"), q.alias("q"), F.max("lag_ms").alias("max_lag_ms"))
         .select(
@@ -59,10 +64,9 @@ def ingest_lag_percentiles(checked: DataFrame) -> DataFrame:
 def late_messages(checked: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
     """Messages started far before (``late``) or after (``ahead``) their Kafka time."""
     kind = F.when(F.col("lag_ms") > late_after_ms, "late").when(F.col("lag_ms") < 0, "ahead")
+    found = with_lag(checked).withColumn("kind", kind).where(F.col("kind").isNotNull())
     return (
-        with_lag(checked)
-        .withColumn("kind", kind)
-        .where(F.col("kind").isNotNull())
+        A.first_copies(found.select(*A.RECORD_KEY, "key", "lag_ms", "kind"))
         .select("partition", "offset", decode_utf8(F.col("key")).alias("device"), "lag_ms", "kind")
     )
 
@@ -71,7 +75,8 @@ def record_flags(checked: DataFrame) -> DataFrame:
     """Per record, in one pass: accepted, shared reading found, and a pair flag per channel.
 
     Components are derived for every row and only count when the record is
-    accepted, so accepted and rejected records need no separate branches.
+    accepted, so accepted and rejected records need no separate branches. Copies of
+    a record count once.
     """
     parsed = M.parse_checked(checked)
     comp = F.col("component")
@@ -82,7 +87,11 @@ def record_flags(checked: DataFrame) -> DataFrame:
         for ch in CHANNEL_CODES
     ]
     keep = [c for c in ("key", "day") if c in parsed.columns]
-    return parsed.select(*keep, accepted.alias("accepted"), uterine.alias("with_utrine"), *flags)
+    return A.first_copies(
+        parsed.select(
+            *A.RECORD_KEY, *keep, accepted.alias("accepted"), uterine.alias("with_utrine"), *flags
+        )
+    )
 
 
 def device_completeness(checked: DataFrame) -> DataFrame:
@@ -140,24 +149,28 @@ def distinct_devices_hourly(once: DataFrame) -> DataFrame:
 
 
 def code_census(checked: DataFrame) -> DataFrame:
-    """Every component code seen in accepted messages, compared exactly."""
-    parsed = M.parse_checked(checked.where(F.col("error").isNull())).select(
-        "partition", "offset", "component"
+    """Every component code seen in accepted messages, compared exactly.
+
+    Codes are first counted inside each record, so no records are told apart later.
+    """
+    parsed = M.parse_checked(checked.where(F.col("error").isNull()))
+    once = A.first_copies(parsed.select(*A.RECORD_KEY, F.col("component.code").alias("codes")))
+    inside = (
+        once.select(*A.RECORD_KEY, F.explode("codes").alias("code"))
+        .groupBy(*A.RECORD_KEY, "code")
+        .agg(F.count(F.lit(1)).alias("elements"))
     )
-    elements = M.explode_components(parsed)
     used = list(CHANNEL_CODES) + [SHARED_CODE]
     return (
-        elements.groupBy("code")
-        .agg(
-            F.count(F.lit(1)).alias("elements"),
-            F.count_distinct("partition", "offset").alias("records"),
-        )
+        inside.groupBy("code")
+        .agg(F.sum("elements").alias("elements"), F.count(F.lit(1)).alias("records"))
         .withColumn("used", F.col("code").isin(used))
     )
 
 
 def forwarded_readings(checked: DataFrame) -> DataFrame:
-    """(channel, reading) for each accepted record: the hr of each channel and the utrine value."""
+    """``channel``, ``reading`` and ``kind`` for the hr of each channel and the utrine value of
+    accepted records, with the records' coordinates and any copies."""
     parsed = M.parse_checked(checked.where(F.col("error").isNull()))
     comp = F.col("component")
     readings = F.array(
@@ -168,23 +181,30 @@ def forwarded_readings(checked: DataFrame) -> DataFrame:
         F.struct(F.lit(SHARED_CODE).alias("channel"), J.last_field(comp, SHARED_CODE, SHARED_FIELD).alias("reading")),
     )
     found = F.filter(readings, lambda r: r["reading"].isNotNull())
-    return parsed.select(F.inline(found)).withColumn("kind", J.json_kind(F.col("reading")))
+    return parsed.select(*A.RECORD_KEY, F.inline(found)).withColumn(
+        "kind", J.json_kind(F.col("reading"))
+    )
 
 
 def reading_shape_census(checked: DataFrame) -> DataFrame:
     """Per channel and JSON kind: readings and the longest JSON text."""
-    return forwarded_readings(checked).groupBy("channel", "kind").agg(
+    shapes = forwarded_readings(checked).select(
+        *A.RECORD_KEY, "channel", "kind", F.char_length("reading").alias("chars")
+    )
+    return A.first_copies(shapes, "channel").groupBy("channel", "kind").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.max(F.char_length("reading")).cast("int").alias("max_chars"),
+        F.max("chars").cast("int").alias("max_chars"),
     )
 
 
 def numeric_readings(checked: DataFrame) -> DataFrame:
-    return (
+    """``channel`` and ``x`` for each forwarded reading that is a plain JSON number."""
+    numbers = (
         forwarded_readings(checked)
         .where(F.col("kind").isin("integer", "decimal"))
-        .select("channel", F.col("reading").try_cast("double").alias("x"))
+        .select(*A.RECORD_KEY, "channel", F.col("reading").try_cast("double").alias("x"))
     )
+    return A.first_copies(numbers, "channel")
 
 
 def numeric_reading_stats(checked: DataFrame) -> DataFrame:
@@ -274,7 +294,8 @@ def channel_reading_gaps(checked: DataFrame, gap_minutes: int = 10) -> DataFrame
     A reading counts when the accepted message holds that channel's value (for
     ``utrine`` its shared reading), whether or not a pair is formed. Readings are
     reduced to gap-sized time buckets before anything is ordered, so a device
-    sending a large share of the feed is no harder than any other.
+    sending a large share of the feed is no harder than any other. Only the first
+    and last time in a bucket matter, which copies of a record don't change.
     """
     parsed = M.parse_checked(checked.where(F.col("error").isNull() & F.col("key").isNotNull()))
     gaps = SS.gaps_between(_reading_events(parsed), gap_minutes, ("device", "channel"))
@@ -282,3 +303,61 @@ def channel_reading_gaps(checked: DataFrame, gap_minutes: int = 10) -> DataFrame
         "silent_minutes",
         (F.unix_millis("first_after") - F.unix_millis("last_before")) / F.lit(60_000.0),
     )
+
+
+def _heart_rate(reading: Column) -> Column:
+    """A reading's rate: the number, or the mean of an array's numbers, rounded half up.
+
+    Null for other readings and where there is no signal (0 or less).
+    """
+    parsed = F.try_parse_json(reading)
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    samples = F.when(reading.startswith("["), elements).otherwise(F.array(parsed))
+    numbers = F.transform(
+        F.filter(samples, lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")),
+        lambda v: F.try_variant_get(v, "$", "double"),
+    )
+    mean = F.try_divide(F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b), F.size(numbers))
+    rate = F.round(mean)
+    return F.when(rate > 0, rate)
+
+
+def signal_coincidence(checked: DataFrame, max_difference: int = 5) -> DataFrame:
+    """Per device, hour and two heart-rate channels: how often both show the same rate.
+
+    Two transducers whose rates differ by at most ``max_difference`` in most messages
+    probably follow the same heart, or the mother's. Messages count where both rates
+    are there.
+    """
+    parsed = M.parse_checked(checked.where(F.col("error").isNull()))
+    rates = A.first_copies(
+        parsed.select(
+            *A.RECORD_KEY,
+            "key",
+            "timestamp",
+            *[_heart_rate(J.last_field("component", c, READING_FIELD)).alias(c) for c in RATE_CODES],
+        )
+    )
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("channel_a"),
+                F.lit(b).alias("channel_b"),
+                (F.abs(F.col(a) - F.col(b)) <= max_difference).alias("same"),
+            )
+            for a, b in combinations(RATE_CODES, 2)
+        ]
+    )
+    return (
+        rates.select(
+            decode_utf8(F.col("key")).alias("device"),
+            F.date_trunc("hour", "timestamp").alias("hour"),
+            F.inline(F.filter(pairs, lambda p: p["same"].isNotNull())),
+        )
+        .groupBy("device", "hour", "channel_a", "channel_b")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.sum(F.col("same").cast("bigint")).alias("coincident"),
+            F.avg(F.col("same").cast("double")).alias("share"),
+        )
+    )

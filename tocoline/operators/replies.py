@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocoline.config import ChannelRoute
@@ -232,3 +232,54 @@ def retry_outcomes(replies: DataFrame) -> DataFrame:
         F.avg("attempts_to_answer").alias("mean_attempts_to_answer"),
         F.avg("recovery_ms").alias("mean_recovery_ms"),
     )
+
+
+def posts_per_minute(replies: DataFrame) -> DataFrame:
+    """Per minute of sending and channel: posts, usable answers and mean latency.
+
+    Every attempt counts. The latency is that of all posts that got an answer, usable
+    or not.
+    """
+    return (
+        with_acceptance(replies)
+        .select(
+            F.date_trunc("minute", F.timestamp_millis("sent_ms")).alias("minute"),
+            "channel",
+            F.col("accepted").cast("bigint").alias("accepted"),
+            (F.col("answered_ms") - F.col("sent_ms")).alias("latency_ms"),
+        )
+        .groupBy("minute", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("posted"),
+            F.sum("accepted").alias("answered"),
+            F.avg("latency_ms").alias("mean_latency_ms"),
+        )
+    )
+
+
+def classify_posts(replies: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Each post as ``first``, ``retry``, ``repost`` or ``unknown`` by its receive stamp.
+
+    A record keeps its stamp while it is retried; one that a restarted job reads again
+    gets a new stamp, and its posts score it twice. ``stamps`` has the ``received_ms`` of
+    posts by ``reply_id``; without the stamps of a post and all earlier ones of its
+    request, only a repeated stamp can tell (``unknown``).
+    """
+    posts = replies.select("reply_id", *REQUEST_KEY, "sent_ms").join(
+        stamps.select("reply_id", "received_ms"), "reply_id", "left"
+    )
+    order = Window.partitionBy(*REQUEST_KEY).orderBy("sent_ms", "reply_id")
+    same_stamp = Window.partitionBy(*REQUEST_KEY, "received_ms").orderBy("sent_ms", "reply_id")
+    without_stamp = F.count_if(F.col("received_ms").isNull())
+    numbered = (
+        posts.withColumn("attempt", F.row_number().over(order).cast("bigint"))
+        .withColumn("unknown", without_stamp.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("with_stamp", F.row_number().over(same_stamp))
+    )
+    kind = (
+        F.when(F.col("attempt") == 1, "first")
+        .when(F.col("received_ms").isNotNull() & (F.col("with_stamp") > 1), "retry")
+        .when(F.col("unknown") > 0, "unknown")
+        .otherwise("repost")
+    )
+    return numbered.select("reply_id", *REQUEST_KEY, "attempt", "received_ms", kind.alias("kind"))

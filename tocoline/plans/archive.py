@@ -10,6 +10,7 @@ from tocoline.config import INPUT_TOPIC, SCORING_GROUP
 from tocoline.functions.text import decode_utf8, is_valid_utf8, replacements_inserted
 from tocoline.operators import archive as A
 from tocoline.operators import messages as M
+from tocoline.operators import reconcile as X
 from tocoline.sources.records import read_topic
 from tocoline.sources.tables import read_table
 
@@ -64,8 +65,8 @@ def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_from_commits(spark: SparkSession, folder: str, group: str = SCORING_GROUP) -> DataFrame:
     """Input-topic records a group still has to process after its last commits."""
-    offsets = A.resume_offsets(commits_table(spark, folder), group)
-    return A.resume_from_commits(input_records(spark, folder), offsets).select(
+    commits = commits_table(spark, folder)
+    return A.resume_from_commits(input_records(spark, folder), commits, group).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "resume_offset"
     )
 
@@ -105,25 +106,14 @@ def restart_loss_window(
         (F.col("timestamp") >= F.to_timestamp(F.lit(stopped_at)))
         & (F.col("timestamp") < F.to_timestamp(F.lit(restarted_at)))
     )
-    once = A.dedupe_records(window.select("topic", "partition", "offset", "value"))
-    parsed = M.parse_messages(M.decode_values(once), on_error="quarantine")
-    pairs = (
-        M.split_channels(parsed.withColumn("kafka_receive_time", F.lit(None).cast("bigint")))
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).alias("pairs"))
-    )
-    skipped = once.groupBy("partition").agg(
+    pairs = F.size("channels").cast("bigint").alias("pairs")
+    once = A.first_copies(X.record_channels(window).select(*A.RECORD_KEY, pairs))
+    return once.groupBy("partition").agg(
         F.count(F.lit(1)).alias("skipped"),
+        F.sum("pairs").alias("pairs"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )
-    return skipped.join(pairs, "partition", "left").select(
-        "partition",
-        "skipped",
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        "first_offset",
-        "last_offset",
-    )
 
 
 def invalid_utf8_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def unique_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked(spark: SparkSession, folder: str) -> DataFrame:
-    return T.unique_checked(input_records(spark, folder))
+    return T.checked(input_records(spark, folder))
 
 
 def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +68,11 @@ def channel_signal_loss(spark: SparkSession, folder: str, gap_minutes: int = 10)
     return T.channel_signal_loss(checked(spark, folder), gap_minutes)
 
 
+def signal_coincidence(spark: SparkSession, folder: str, max_difference: int = 5) -> DataFrame:
+    """Per device and hour, how often two heart-rate channels show the same rate."""
+    return T.signal_coincidence(checked(spark, folder), max_difference)
+
+
 def code_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every component code in accepted messages."""
     return T.code_census(checked(spark, folder)).select("code", "elements", "records", "used")

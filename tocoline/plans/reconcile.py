@@ -17,7 +17,6 @@ from tocoline.sources.tables import read_table
 def _tables(spark: SparkSession, folder: str):
     configure(spark)
     records = read_table(spark, folder, "monitor_records")
-    # Replies are parsed before their first shuffle, records only after deduping.
     replies = read_table(spark, folder, "service_replies")
     return records, replies
 
@@ -25,14 +24,14 @@ def _tables(spark: SparkSession, folder: str):
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that never got a usable answer, as a retry queue."""
     records, replies = _tables(spark, folder)
-    keys = X.request_keys(X.unique_records(M.input_records(records)))
+    keys = X.request_keys(records)
     return X.unanswered_requests(keys, replies)
 
 
 def channel_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and hour: answered, failed-only and never-posted requests."""
     records, replies = _tables(spark, folder)
-    keys = X.request_keys(X.unique_records(M.input_records(records)))
+    keys = X.request_keys(records)
     return X.channel_answer_rate(keys, replies).select(
         "channel", "hour", "requests", "answered", "failed_only", "never_posted"
     )
@@ -41,16 +40,14 @@ def channel_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Replies that match no request of the archive."""
     records, replies = _tables(spark, folder)
-    return X.orphan_replies(replies, X.unique_records(records))
+    return X.orphan_replies(replies, records)
 
 
 def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and hour: device start to prediction answer, over the answers kept."""
     records, replies = _tables(spark, folder)
-    routes = R.load_routes(read_table(spark, folder, "channel_routes"))
-    chosen = P.chosen_answers(P.stamp_responses(replies, routes))
-    started = T.with_lag(T.unique_checked(M.input_records(records)))
-    return X.end_to_end_latency(chosen, started).select(
+    started = T.with_lag(T.checked(M.input_records(records)))
+    return X.end_to_end_latency(replies, started).select(
         "channel", "hour", "answers", "mean_delay_ms", "min_delay_ms", "max_delay_ms"
     )
 

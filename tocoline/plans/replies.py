@@ -144,6 +144,16 @@ def reply_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return P.retry_outcomes(replies_table(spark, folder))
 
 
+def scoring_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and channel: requests posted, usable answers and mean latency."""
+    return P.posts_per_minute(replies_table(spark, folder))
+
+
+def classify_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """First posts, retries and posts of records that were received again."""
+    return P.classify_posts(replies_table(spark, folder), read_table(spark, folder, "request_stamps"))
+
+
 def chosen_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Per request key, the answer the job keeps (latest usable one)."""
     return P.chosen_answers(stamped_replies(spark, folder))
