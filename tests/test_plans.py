@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tocoline.plans import scoring
+import re
+
+import pytest
+
+from tocoline.plans import archive, monitoring, reconcile, scoring
 
 
 def _plan(df) -> str:
@@ -26,3 +30,32 @@ def test_each_message_is_parsed_once(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(scoring.validate_messages(spark, small))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.ingest_lag_percentiles,
+        monitoring.late_messages,
+        monitoring.device_completeness,
+        monitoring.device_channel_coverage_daily,
+        monitoring.channel_reading_gaps,
+        monitoring.channel_signal_loss,
+        monitoring.code_census,
+        monitoring.reading_shape_census,
+        monitoring.numeric_reading_stats,
+        monitoring.reading_quantiles,
+        monitoring.signal_coincidence,
+        reconcile.unanswered_requests,
+        reconcile.channel_answer_rate,
+        reconcile.orphan_replies,
+        reconcile.end_to_end_latency,
+        archive.restart_loss_window,
+    ],
+)
+def test_messages_are_parsed_before_anything_is_shuffled(spark, small, job, capsys):
+    job(spark, small).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange.*?\nInput \[\d+\]: \[(.*?)\]", plan, re.S)
+    assert shuffled
+    assert not [s for s in shuffled if re.search(r"\b(value|value_text|body|component)#", s)]
