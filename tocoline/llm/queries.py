@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tocoline.llm import (
     bpe,
+    collocations,
     decontaminate,
     exact_dedup,
     jaccard_join,
     labelled,
+    lexical_search,
     quality,
+    repetition,
     sharding,
     token_counts,
     toxicity,
@@ -101,3 +104,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition statistics of each document, and whether it passes the quality rules."""
+    docs = read_table(spark, folder, "documents")
+    measured = docs.select("doc_id", repetition.repetition(F.col("text")).alias("m"))
+    return measured.select("doc_id", "m.*")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def sticky_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

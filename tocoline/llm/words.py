@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are hashed together up to this many bytes; a longer text is hashed alone.
 GROUP_BYTES = 1 << 20
@@ -37,15 +39,62 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and the number of words of each text."""
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, a line feed around each, and where each text starts.
+
+    The second has one entry more than ``texts``: where another would start.
+    """
     data = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data]))  # words begin and end in turn
-    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    return data, np.cumsum([1, *(len(t) + 1 for t in texts)])
+
+
+def word_spans(data: np.ndarray, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes not marked in ``outside``, which has the first and last."""
+    edges = np.flatnonzero(np.diff(outside[data]))  # words begin and end in turn
+    return edges[::2] + 1, edges[1::2] + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes of each span."""
     sums = np.cumsum(_VALUES[data] * _power(_BASE, len(data)))
-    hashes = mixed((sums[ends - 1] - sums[starts - 1]) * _power(_INVERSE, len(data))[starts])
-    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+    return mixed((sums[ends - 1] - sums[starts - 1]) * _power(_INVERSE, len(data))[starts])
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and the number of words of each text."""
+    data, bounds = joined(texts)
+    starts, ends = word_spans(data)
+    return span_hashes(data, starts, ends), np.diff(np.searchsorted(starts, bounds))
+
+
+def span_codes(
+    data: np.ndarray, outside: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, pa.BinaryArray]:
+    """A number for each span of :func:`word_spans`, and the distinct words by number."""
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    inside = data[~outside[data]]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(inside)]
+    coded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows of ``batches`` in tables of about ``size`` bytes of ``text``; a longer text is alone."""
+    held: list[pa.RecordBatch] = []
+    filled = 0
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lengths)]
+        for start, end in zip(edges, edges[1:]):
+            held.append(batch.slice(start, end - start))
+            filled += int(lengths[start:end].sum())
+            if filled >= size:
+                yield pa.Table.from_batches(held)
+                held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def groups(texts: list[bytes]) -> Iterator[slice]:
