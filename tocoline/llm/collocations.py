@@ -29,9 +29,10 @@ LONGEST = 4
 # Bytes of text whose runs are sorted together, and whose runs make up a range, about.
 CHUNK_BYTES = 12 << 20
 RANGE_BYTES = 16 << 20
-# Documents, about, in the sample that places the borders of ranges; borders change no result.
-SAMPLE_DOCUMENTS = 2000
-SAMPLE_STEP = 16
+# Documents, about, in the sample that places the borders of ranges, and runs taken of each;
+# borders change no result.
+SAMPLE_DOCUMENTS = 4000
+SAMPLE_RUNS = 32
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -101,28 +102,30 @@ def _by_lang(table: pa.Table) -> Iterator[tuple[str, list[bytes]]]:
     yield from texts.items()
 
 
-def _borders(docs: DataFrame, ranges: int, rows: int) -> dict[str, list[Run]]:
+def _borders(docs: DataFrame, ranges: int, size: int) -> dict[str, list[Run]]:
     """For each language, runs that cut the runs of its documents into even ranges.
 
-    They come from a sample of about ``SAMPLE_DOCUMENTS`` documents.
+    They come from a sample of about ``SAMPLE_DOCUMENTS`` documents. Each is as likely to
+    be in it as it is long, so equally many runs of each stand for all ``size`` bytes.
     """
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in words.regrouped(batches, CHUNK_BYTES):
-            for lang, texts in _by_lang(table):
-                runs, vocabulary = _runs(texts)
-                found = [vocabulary.take(pa.array(r[r > 0] - 1)).to_pylist() for r in runs[:, ::SAMPLE_STEP].T]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.list_(pa.binary()))],
-                    ["lang", "run"],
-                )
-
-    sample = docs.sample(min(1.0, SAMPLE_DOCUMENTS / max(rows, 1)), seed=1)
-    runs = defaultdict(list)
-    for lang, run in sample.mapInArrow(some, "lang string, run array<binary>").collect():
-        runs[lang].append(tuple(map(bytes, run)))
-    step = max(1, sum(map(len, runs.values())) // ranges)
-    return {lang: sorted(set(sorted(found)[step::step])) for lang, found in runs.items()}
+        for batch in batches:
+            found = []
+            for text, weight in zip(batch.column("text"), batch.column("weight").to_pylist()):
+                runs, vocabulary = _runs([text.as_py().encode()])
+                step = max(1, int(runs.shape[1] / (SAMPLE_RUNS * max(weight, 1))))
+                found.append([vocabulary.take(pa.array(r[r > 0] - 1)).to_pylist() for r in runs[:, ::step].T])
+            runs = pa.array(found, pa.list_(pa.list_(pa.binary())))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), runs], ["lang", "runs"])
+
+    weight = F.octet_length("text") * F.lit(SAMPLE_DOCUMENTS / max(size, 1))
+    sample = docs.select("lang", "text", weight.alias("weight")).where(F.rand(1) < F.col("weight"))
+    found = defaultdict(list)
+    for lang, runs in sample.mapInArrow(some, "lang string, runs array<array<binary>>").collect():
+        found[lang] += [tuple(map(bytes, run)) for run in runs]
+    step = max(1, sum(map(len, found.values())) // ranges)
+    return {lang: sorted(set(sorted(runs)[step::step])) for lang, runs in found.items()}
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -131,9 +134,9 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     ``docs`` has ``lang`` and ``text``, neither null. Returns ``lang``, ``phrase``,
     ``length`` (in words) and ``a``, the occurrences; the phrase of no words counts all words.
     """
-    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     at_least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = _borders(docs, max((size or 0) // RANGE_BYTES, at_least), rows)
+    borders = _borders(docs, max(size // RANGE_BYTES, at_least), size)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in words.regrouped(batches, CHUNK_BYTES):
