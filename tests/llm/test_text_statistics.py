@@ -48,7 +48,7 @@ def repetition_counts(text: str | None) -> tuple:
         len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)),
         len(lines) - len(set(lines)), len(inside),
         len(found) < 50 or 100 * len(inside) > 50 * len(found),
-    )
+    )
 
 
 def test_repetition_counts(docs, rows):
