@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tocoline.operators import landed as L
 from tocoline.plans import landed
-from tocoline.sources.landed import read_landed_folder
+from tocoline.sources.landed import LINE_SCHEMA, read_landed_folder
 
 
 def _clean(line: str) -> str:
@@ -16,19 +16,47 @@ def _clean(line: str) -> str:
     return line.strip(" \t\r\n")
 
 
-def test_folder_reader_gives_the_table_rows(spark, small, tmp_path):
-    rows = landed.landed_lines(spark, small).collect()
+def write_files(rows, folder):
     by_file = {}
     for r in rows:
         by_file.setdefault(r["file_name"], []).append((r["line_number"], r["line"]))
     for name, lines in by_file.items():
-        target = tmp_path / name
+        target = folder / name
         target.parent.mkdir(parents=True, exist_ok=True)
         with open(target, "w", encoding="utf-8", newline="") as fh:
             for _, line in sorted(lines):
                 fh.write(line + "\n")
-    got = {tuple(r) for r in read_landed_folder(spark, str(tmp_path)).collect()}
-    assert got == {(r["file_name"], r["line_number"], r["line"]) for r in rows}
+
+
+def test_folder_reader_gives_the_table_rows(spark, small, tmp_path):
+    rows = landed.landed_lines(spark, small).collect()
+    write_files(rows, tmp_path)
+    found = read_landed_folder(spark, str(tmp_path))
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in LINE_SCHEMA]
+    # a byte-order mark is the file's, not its first line's
+    assert {tuple(r) for r in found.collect()} == {
+        (r["file_name"], r["line_number"], r["line"].removeprefix("\ufeff")) for r in rows
+    }
+
+
+def test_files_larger_than_a_split_are_numbered_throughout(spark, tmp_path):
+    # lines made up for the test, some blank, longer than others or with a carriage return
+    lines = [f"{i} é" * (i % 9) + "\r" * (i % 2) for i in range(3000)]
+    for name in ("a b+c%41.jsonl", "d/e.jsonl"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "5000")
+    try:
+        found = read_landed_folder(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 10
+        rows = found.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    expected = {(name, i, line) for name in ("a b+c%41.jsonl", "d/e.jsonl") for i, line in enumerate(lines, 1)}
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
 
 
 def test_line_validation_matches_the_rules(spark, odd):

@@ -116,6 +116,47 @@ def stamp_responses(
     )
 
 
+def with_outcome(posts: DataFrame, routes: Sequence[ChannelRoute]) -> DataFrame:
+    """Add ``outcome`` (``answered`` or why the answer is unusable) and ``response``.
+
+    ``response`` is the stamped answer as in :func:`stamp_responses`, NULL unless
+    answered. Unlike there, every row stays.
+    """
+    reason = F.col("reason")
+    return (
+        with_failure_reason(posts)
+        .withColumn(_STAMP_KEY, R.stamp_key_of(routes, F.col("channel")))
+        .withColumn(_STAMP_TEXT, F.coalesce(F.col("answered_ms").cast("string"), F.lit("null")))
+        .withColumn("outcome", F.coalesce(reason, F.lit("answered")))
+        .withColumn("response", F.when(reason.isNull(), F.expr(_stamped_sql("body"))))
+        .drop(BODY_VARIANT, _STAMP_KEY, _STAMP_TEXT, "reason")
+    )
+
+
+def first_replies(replies: DataFrame) -> DataFrame:
+    """Per request key, the reply sent first (ties to the smallest reply_id)."""
+    first = F.min_by(F.struct("reply_id", "status", "body", "answered_ms"), F.struct("sent_ms", "reply_id"))
+    return replies.groupBy(*REQUEST_KEY).agg(first.alias("first")).select(*REQUEST_KEY, "first.*")
+
+
+def stopping_points(outcomes: DataFrame) -> DataFrame:
+    """Per partition with an unusable answer, the first record that has one, and why.
+
+    ``outcomes`` has the request key and ``outcome``. Of a record's channels the first by
+    name is reported. One merged aggregation: as many rows as partitions.
+    """
+    first = F.min(F.struct("offset", "channel", "outcome")).alias("first")
+    failed = outcomes.where(F.col("outcome") != "answered")
+    return failed.groupBy("topic", "partition").agg(first).select("topic", "partition", "first.*")
+
+
+def until_failure(outcomes: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows of each partition up to and with its stopping record; all if it has none."""
+    last = stops.select("topic", "partition", F.col("offset").alias("_last"))
+    joined = outcomes.join(last, ["topic", "partition"], "left")
+    return joined.where(F.col("_last").isNull() | (F.col("offset") <= F.col("_last"))).drop("_last")
+
+
 def log_results(stamped: DataFrame, routes: Sequence[ChannelRoute]) -> DataFrame:
     """Add ``line``: the channel's log label, `` response data: `` and the stamped answer."""
     label = R.log_label_of(routes, F.col("channel"))

@@ -65,3 +65,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh path for one run's tables and stream checkpoints, under
     :func:`checkpoint_root`. Spark's writers create the folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The JVM, the Hadoop file system of ``path``, and ``path`` as its path object."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, fs, found = file_system(spark, path)
+    return bool(fs.exists(found))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,27 +27,37 @@ def _prefix(root: str) -> str:
 
 
 def read_landed_folder(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Read every ``*.jsonl`` file under ``path`` into (file_name, line_number, line).
+    """Read every ``*.jsonl`` file under ``path`` into rows of :data:`LINE_SCHEMA`.
 
-    Each file is read whole (an upload is one gateway's bounded batch), split on
-    ``\\n`` with carriage returns kept, and numbered from 1; the empty piece after
-    a final newline is not a line. ``file_name`` is the path relative to ``root``
-    (default ``path``), e.g. ``uploads/2026/03/03/<device>/<batch>.jsonl``.
+    Lines end at ``\\n``; carriage returns are kept, and the byte-order mark of a file is not
+    part of its first line. ``file_name`` is the path relative to ``root`` (default ``path``),
+    e.g. ``uploads/2026/03/03/<device>/<batch>.jsonl``.
+
+    Large files are read in splits. A split's lines are numbered by their place in it plus
+    the lines of the file's earlier splits; only these counts, one for each split, are
+    gathered per file.
     """
     prefix = _prefix(root or path)
-    files = (
-        spark.read.format("binaryFile")
+    lines = (
+        spark.read.schema("value string")
+        .option("lineSep", "\n")
         .option("pathGlobFilter", "*.jsonl")
         .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
-    pieces = F.split(decode_utf8(F.col("content")), "\n", -1)
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(
-        pieces
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),  # in order within a split
+            decode_utf8(F.col("value")).alias("line"),
+        )
     )
-    full = F.regexp_replace(F.col("path"), "^file:/+", "file:/")
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("path", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    # file names are percent-encoded in the metadata of files
+    full = F.regexp_replace(F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
     name = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
-    return files.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"
+    numbered = lines.join(before, ["path", "split"])
+    return numbered.select(
+        name.alias("file_name"), (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_number"), "line"
     )

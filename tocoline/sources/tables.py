@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocoline.sources.landed import LINE_SCHEMA
 from tocoline.sources.records import RECORD_SCHEMA
 
 _SCHEMAS = {
     "monitor_records": RECORD_SCHEMA,
+    "landed_lines": LINE_SCHEMA,
 }
 
 

@@ -13,6 +13,8 @@ insert-if-absent merge), so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +23,12 @@ from tocoline.config import CHANNEL_CODES, INPUT_TOPIC
 from tocoline.functions import jsontext as J
 from tocoline.functions.text import decode_utf8
 from tocoline.operators import messages as M
+from tocoline.operators import posting as PO
 from tocoline.operators import replies as P
 from tocoline.operators import routes as R
 from tocoline.operators import scoring as SC
 from tocoline.operators import sessions as SS
+from tocoline.session import path_exists
 from tocoline.streaming import tables as TB
 
 REQUEST_COLUMNS = ["topic", "partition", "offset", *M.PAIR_COLUMNS, "payload"]
@@ -56,9 +60,9 @@ def requests_of_checked(checked: DataFrame, on_error: str, clock: Column | None
     return M.build_requests(M.split_channels(M.stamp_received(parsed, clock)))
 
 
-def _batch_folder(table: str, checkpoint: str, batch_id: int) -> str:
-    """Where a micro-batch's rows go: apart from those of streams with other checkpoints."""
-    return f"{table}/stream={TB.stream_id(checkpoint)}/batch={batch_id}"
+def _batch_folder(table: str, stream: str, batch_id: int) -> str:
+    """Where a micro-batch's rows go: apart from those of other streams."""
+    return f"{table}/stream={stream}/batch={batch_id}"
 
 
 def stream_requests_to_table(
@@ -89,13 +93,14 @@ def stream_requests_to_table(
         raise ValueError("quarantine mode needs a quarantine folder")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = TB.stream_id(batch.sparkSession, checkpoint)
         batch = batch.persist()
         try:
             requests_of_checked(batch, "quarantine").select(*REQUEST_COLUMNS).write.mode(
                 "overwrite"
-            ).parquet(_batch_folder(table, checkpoint, batch_id))
+            ).parquet(_batch_folder(table, stream, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(quarantine, checkpoint, batch_id)
+                _batch_folder(quarantine, stream, batch_id)
             )
         finally:
             batch.unpersist()
@@ -121,15 +126,16 @@ def quarantine_bad_messages(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = TB.stream_id(batch.sparkSession, checkpoint)
         batch = batch.persist()
         try:
             good = M.parse_checked(M.enforce(batch, on_error))
             stamped = M.stamp_received(good)
             stamped.select(
                 "topic", "partition", "offset", "timestamp", "start_time", "component", "kafka_receive_time"
-            ).write.mode("overwrite").parquet(_batch_folder(accepted, checkpoint, batch_id))
+            ).write.mode("overwrite").parquet(_batch_folder(accepted, stream, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(quarantine, checkpoint, batch_id)
+                _batch_folder(quarantine, stream, batch_id)
             )
         finally:
             batch.unpersist()
@@ -151,7 +157,8 @@ def requests_per_minute(
     """Running count of channel pairs per channel and minute of Kafka time.
 
     A streaming aggregation in update mode: each micro-batch emits the minutes
-    it changed, merged into a versioned table keyed by (minute, channel). No
+    it changed, merged into a versioned table keyed by (stream, minute, channel), which
+    :func:`minute_counts` adds up: a new checkpoint counts on beside the old one. No
     watermark, so late records still count in their own minute; the state is one
     counter per minute and channel.
     """
@@ -166,8 +173,9 @@ def requests_per_minute(
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_new", F.lit(1))
-        TB.merge_versioned(spark, table, rows, batch_id, _newest_count, TB.stream_id(checkpoint))
+        stream = TB.stream_id(spark, checkpoint)
+        rows = batch.withColumn("stream", F.lit(stream)).withColumn("_new", F.lit(1))
+        TB.merge_versioned(spark, table, rows, batch_id, _newest_count, stream)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
@@ -178,7 +186,13 @@ def requests_per_minute(
 def _newest_count(df: DataFrame) -> DataFrame:
     # Update mode emits the full running count of each changed key: the new row wins.
     newest = F.max_by(F.col("pairs"), F.col("_new"))
-    return df.fillna({"_new": 0}).groupBy("minute", "channel").agg(newest.alias("pairs"))
+    return df.fillna({"_new": 0}).groupBy("stream", "minute", "channel").agg(newest.alias("pairs"))
+
+
+def minute_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Channel pairs per minute and channel, over all streams that counted into ``table``."""
+    counts = TB.read_versioned(spark, table)
+    return counts.groupBy("minute", "channel").agg(F.sum("pairs").alias("pairs"))
 
 
 def device_session_buckets(
@@ -207,10 +221,12 @@ def device_session_buckets(
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = TB.stream_id(spark, checkpoint)
         if seen is not None:
-            batch = TB.insert_if_absent(spark, seen, batch, ["topic", "partition", "offset"], tag=batch_id)
+            tag = f"{stream}-{batch_id}"
+            batch = TB.insert_if_absent(spark, seen, batch, ["topic", "partition", "offset"], tag)
         summary = SS.bucket_summary(batch.select("device", "timestamp"), gap_minutes)
-        TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets, TB.stream_id(checkpoint))
+        TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets, stream)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(_trigger(writer, available_now, interval), name)
@@ -255,7 +271,7 @@ def device_latest_state(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = latest_per_device(latest_state_rows(batch))
-        TB.merge_versioned(spark, table, rows, batch_id, latest_per_device, TB.stream_id(checkpoint))
+        TB.merge_versioned(spark, table, rows, batch_id, latest_per_device, TB.stream_id(spark, checkpoint))
 
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
@@ -276,15 +292,22 @@ def run_until_done(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
+class StoppedByAnswer(RuntimeError):
+    """A prediction service gave no usable answer; the message names where each partition stopped."""
+
+
 def score_monitor_stream(
     records: DataFrame,
     routes,
     results: str,
     lines: str,
     checkpoint: str,
+    posts: str | None = None,
     transport_factory=None,
-    on_error: str = "fail",
+    on_error: str | None = None,
     quarantine: str | None = None,
+    on_failure: str = "stop",
+    max_posts: int = 1,
     max_in_flight: int = 4,
     available_now: bool = False,
     interval: str | None = None,
@@ -292,35 +315,61 @@ def score_monitor_stream(
 ) -> StreamingQuery:
     """The whole job: split each micro-batch, post every pair, stamp and log answers.
 
-    Each micro-batch is scored once (the scored batch is persisted before the two
-    writes): every answer, usable or not, goes to ``results/batch=<n>``
-    partitioned by channel, and one line per usable answer to
-    ``lines/batch=<n>``. With ``quarantine`` set, rejected records go there and
-    the stream carries on; otherwise the first rejected record stops it.
+    A micro-batch's requests are written under ``posts`` (default: beside the checkpoint) once, with their receive stamps,
+    and every post is logged there as it ends (see :mod:`tocoline.operators.posting`). A
+    repeated micro-batch posts only what has no usable answer yet. Posts with their stamped
+    answers go to ``results``, the lines of answers to ``lines``, each in a folder of the
+    stream and micro-batch.
+
+    ``on_failure="stop"``: the first record without a usable answer stops the job. Results
+    up to it are kept in every partition, and a restart goes on there; requests after it
+    may have been posted, and their answers wait in the log. ``"continue"`` carries on.
+    ``on_error="fail"`` stops at the first rejected record, before anything is posted;
+    ``"quarantine"``, the default if that folder is given, sets them aside there.
     """
+    on_error = on_error or ("quarantine" if quarantine else "fail")
+    if on_error == "quarantine" and not quarantine:
+        raise ValueError("quarantine mode needs a quarantine folder")
+    if on_failure not in ("stop", "continue"):
+        raise ValueError(f"on_failure must be 'stop' or 'continue', not {on_failure!r}")
+    posts = posts or checkpoint.rstrip("/") + "-posts"
     factory = transport_factory or SC.HttpTransport
     enabled = R.enabled_routes(routes)
-    mode = "quarantine" if quarantine else on_error
+    spark = records.sparkSession
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_requests(batch: DataFrame, path: str, rejects: str) -> None:
         batch = batch.persist()
-        scored = None
         try:
-            requests = requests_of_checked(batch, mode).select(*REQUEST_COLUMNS)
-            routed = R.route_requests(requests, enabled)
-            scored = SC.score_requests(routed, factory, max_in_flight).persist()
-            scored.write.mode("overwrite").partitionBy("channel").parquet(f"{results}/batch={batch_id}")
-            logged = P.log_results(P.stamp_responses(scored, enabled), enabled)
-            logged.select("line").write.mode("overwrite").text(f"{lines}/batch={batch_id}")
-            if quarantine:
-                M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                    f"{quarantine}/batch={batch_id}"
-                )
+            if on_error == "quarantine":
+                M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(rejects)
+            requests = requests_of_checked(batch, on_error).select(*REQUEST_COLUMNS)
+            R.route_requests(requests, enabled).write.mode("overwrite").parquet(path)
         finally:
-            if scored is not None:
-                scored.unpersist()
             batch.unpersist()
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = TB.stream_id(spark, checkpoint)
+        written = _batch_folder(f"{posts}/requests", stream, batch_id)
+        if not path_exists(spark, f"{written}/_SUCCESS"):
+            write_requests(batch, written, _batch_folder(quarantine or "", stream, batch_id))
+        log = _batch_folder(f"{posts}/log", stream, batch_id)
+        scored = PO.score_with_log(
+            spark.read.parquet(written), log, partial(PO.HttpPost, factory), max_posts, max_in_flight, again=True
+        )
+        outcomes = P.with_outcome(scored, enabled)
+        stops = P.stopping_points(outcomes).collect() if on_failure == "stop" else []
+        if stops:  # at most one row for each partition of the topic
+            outcomes = P.until_failure(outcomes, spark.createDataFrame(stops))
+        target = _batch_folder(results, stream, batch_id)
+        outcomes.write.mode("overwrite").partitionBy("channel").parquet(target)
+        answered = spark.read.schema(outcomes.schema).parquet(target).where("outcome = 'answered'")
+        P.log_results(answered, enabled).select("line").write.mode("overwrite").text(
+            _batch_folder(lines, stream, batch_id)
+        )
+        if stops:
+            places = "; ".join(f"{s.topic}/{s.partition}/{s.offset} {s.channel}: {s.outcome}" for s in stops)
+            raise StoppedByAnswer(places)
+
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
