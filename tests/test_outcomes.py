@@ -198,3 +198,39 @@ def test_outages_equal_a_sorted_list(spark, request, which):
         found = O.scoring_outages(replies, least, block)
         found = found.withColumns({c: F.unix_millis(c) for c in ("outage_start", "outage_end")})
         assert sorted(map(tuple, found.collect()), key=repr) == plain_outages(rows, least)
+
+
+@pytest.mark.parametrize("which,least,run", [("small", 80, 3), ("odd", 50, 2)])
+def test_alerts_equal_a_direct_count(spark, request, which, least, run):
+    import json
+
+    from tocoline.plans import streams
+
+    folder = request.getfixturevalue(which)
+    requests, replies, _ = recorded(spark, folder)
+    records = {(r.topic, r.partition, r.offset): r for r in scoring.topic_records(spark, folder).collect()}
+    scores = defaultdict(list)
+    for key in requests:
+        record = records[key[:3]]
+        usable = [r for r in replies[key] if rules.failure_reason(r.status, r.body) is None]
+        if record.key is None or not usable:
+            continue
+        answer = max(usable, key=lambda r: (r.answered_ms is not None, r.answered_ms or 0, r.reply_id))
+        score = json.loads(rules.render(rules.loads_first(answer.body)[1])).get("score")
+        if type(score) is int and 0 <= score <= 99:
+            device = bytes(record.key).decode("utf-8", "replace")
+            scores[device, key[3]].append((record.timestamp, record.partition, record.offset, score))
+    expected = set()
+    for (device, channel), found in scores.items():
+        high = []
+        for event in [*sorted(found), (None, None, None, -1)]:
+            if event[3] >= least:
+                high.append(event)
+                continue
+            if len(high) >= run:
+                start, partition, offset, _ = high[0]
+                expected.add((device, channel, partition, offset, start, high[-1][0], len(high), max(h[3] for h in high)))
+            high = []
+    assert expected
+    got = [tuple(r) for r in streams.sustained_score_alerts(spark, folder, least, run).collect()]
+    assert len(got) == len(expected) and set(got) == expected

@@ -26,12 +26,15 @@ def in_pieces(events: DataFrame, keys: Sequence[str], block: str, order: Sequenc
     return marked.withColumn("piece", F.coalesce(F.sum(F.col("breaks").cast("long")).over(before), F.lit(0)))
 
 
-def pieces_of_runs(events: DataFrame, keys: Sequence[str], block: str, kept: Sequence[str]) -> DataFrame:
+def pieces_of_runs(
+    events: DataFrame, keys: Sequence[str], block: str, kept: Sequence[str], peak: Column | None = None
+) -> DataFrame:
     """One row for each piece of :func:`in_pieces`.
 
     Returns ``keys``, ``block``, ``piece``, ``events`` (how many belong to the run),
     ``first`` and ``last`` of them as structs of ``kept``, which open with the columns that
-    order events, and ``ended_by``, such a struct of the event that broke the run, if any did.
+    order events, and ``ended_by``, such a struct of the event that broke the run, if any did;
+    also the greatest ``peak`` of the run's events.
     """
     event = F.struct(*kept)
     inside, ended = F.when(~F.col("breaks"), event), F.when(F.col("breaks"), event)
@@ -40,6 +43,7 @@ def pieces_of_runs(events: DataFrame, keys: Sequence[str], block: str, kept: Seq
         F.min(inside).alias("first"),
         F.max(inside).alias("last"),
         F.max(ended).alias("ended_by"),
+        F.max(F.when(~F.col("breaks"), peak if peak is not None else F.lit(None).cast("int"))).alias("peak"),
     )
 
 
@@ -62,11 +66,12 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def joined_runs(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Whole runs from :func:`numbered` pieces: ``keys``, ``run``, ``events``, ``first``, ``last``, ``ended_by``."""
+    """Whole runs from :func:`numbered` pieces: ``keys``, ``run``, ``events``, ``first``, ``last``, ``ended_by``, ``peak``."""
     whole = pieces.groupBy(*keys, "run").agg(
         F.sum("events").alias("events"),
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.max("ended_by").alias("ended_by"),
+        F.max("peak").alias("peak"),
     )
     return whole.where(F.col("events") > 0)
