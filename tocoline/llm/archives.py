@@ -136,10 +136,15 @@ def _read(
 
 def _http_parts(block: Column) -> tuple[Column, Column]:
     """HTTP headers (with the empty line) and payload of a block; other blocks are all payload."""
-    # one character a byte, so places in the text are places in the block
-    head = F.decode(F.substring(block, 1, 1 << 16), "ISO-8859-1")
-    end = F.when(head.startswith("HTTP/"), F.locate("\r\n\r\n", head)).otherwise(F.lit(0))
-    end = F.when(end > 0, end + 3).otherwise(F.lit(0))
+
+    def empty_line(part: Column) -> Column:
+        # one character a byte, so places in the text are places in the block
+        return F.nullif(F.locate("\r\n\r\n", F.decode(part, "ISO-8859-1")), F.lit(0))
+
+    # headers are short as a rule; the whole block is searched only if its start has no end of them
+    found = F.coalesce(empty_line(F.substring(block, 1, 1 << 12)), empty_line(block))
+    http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
+    end = F.coalesce(F.when(http, found + 3), F.lit(0))
     return F.substring(block, F.lit(1), end), F.substring(block, end + 1, F.length(block))
 
 

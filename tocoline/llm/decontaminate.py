@@ -9,10 +9,13 @@ it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocoline.llm.joins import join_with_nulls
+from tocoline.llm.joins import free_name, join_with_nulls
 from tocoline.session import work_dir
 
 WINDOW_WORDS = 10
@@ -20,6 +23,9 @@ SHINGLE_WORDS = 3
 # Benchmark shingles are broadcast up to this many rows (about 64 MB); beyond it
 # Spark shuffles both sides.
 BROADCAST_ROWS = 1_000_000
+# Texts are searched in parts of this many words, so that a shingle carries its
+# surroundings and not its whole text.
+PART_WORDS = 128
 
 # Characters that part words: ASCII without digits and letters.
 _PARTING = "".join(map(chr, range(128)))
@@ -89,19 +95,35 @@ def find_passages(
     def joined(rows: DataFrame, known: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(known) if small else known, ["size", "shingle"])
 
-    def placed(*columns: str) -> DataFrame:
-        found = None
-        for n in sizes or [shingle]:
-            rows = texts.select(
-                *columns,
-                F.lit(n).alias("size"),
-                F.posexplode(_shingles(F.col("text_words"), n)).alias("at", "shingle"),
-            )
-            found = rows if found is None else found.unionByName(rows)
-        return found
+    # each part with a window's length of words on both sides, from the word numbered ``first``
+    starts = F.sequence(F.lit(1), F.size("text_words"), F.lit(PART_WORDS))
+    surrounded = F.transform(
+        F.when(F.size("text_words") > 0, starts),
+        lambda at: F.struct(
+            at.alias("at"),
+            F.greatest(at - window, F.lit(1)).alias("first"),
+            F.slice(
+                "text_words",
+                F.greatest(at - window, F.lit(1)),
+                at - F.greatest(at - window, F.lit(1)) + PART_WORDS + window,
+            ).alias("near"),
+        ),
+    )
+    pieces = texts.select("doc_id", "text_hash", F.inline(surrounded))
+
+    def placed(rows: DataFrame, columns: list[str], shingles: Callable[[int], Column]) -> DataFrame:
+        each = [
+            rows.select(*columns, F.lit(n).alias("size"), F.posexplode(shingles(n)).alias("place", "shingle"))
+            for n in sizes or [shingle]
+        ]
+        return reduce(DataFrame.unionByName, each)
+
+    def of_part(n: int) -> Column:
+        # shingles that start in the part itself
+        return _shingles(F.slice("near", F.col("at") - F.col("first") + 1, PART_WORDS + n - 1), n)
 
     frequency = (
-        joined(placed(), parts.select("size", "shingle").distinct())
+        joined(placed(texts, [], lambda n: _shingles(F.col("text_words"), n)), parts.select("size", "shingle").distinct())
         .groupBy("size", "shingle")
         .agg(F.count(F.lit(1)).alias("places"))
     )
@@ -117,12 +139,12 @@ def find_passages(
         .where("prefix.places > 0")
         .select("words", "size", "prefix.shingle", "prefix.offset")
     )
-    start = F.col("at") - F.col("offset") + 1
+    start = F.col("at") + F.col("place") - F.col("offset")
     return (
-        joined(placed("doc_id", "text_hash", "text_words"), rarest)
+        joined(placed(pieces, ["doc_id", "text_hash", "at", "first", "near"], of_part), rarest)
         .withColumns({"start": start, "length": F.size("words")})
-        .where("start >= 1 and start + length - 1 <= size(text_words)")
-        .where(F.slice("text_words", F.col("start"), F.col("length")) == F.col("words"))
+        .where("start >= 1")
+        .where(F.slice("near", F.col("start") - F.col("first") + 1, F.col("length")) == F.col("words"))
         .select("doc_id", "text_hash", "start", "length", "words")
         .distinct()
     )
@@ -181,6 +203,7 @@ def contamination(docs: DataFrame, items: DataFrame, *, window: int = WINDOW_WOR
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage, all columns unchanged."""
-    passages = find_passages(docs, items).select("doc_id", "text_hash").distinct()
-    marked = docs.withColumn("text_hash", F.xxhash64("text"))
-    return join_with_nulls(marked, passages, ["doc_id", "text_hash"], "left_anti").drop("text_hash")
+    key = free_name(docs, "text_hash")
+    passages = find_passages(docs, items).select("doc_id", F.col("text_hash").alias(key)).distinct()
+    marked = docs.withColumn(key, F.xxhash64("text"))
+    return join_with_nulls(marked, passages, ["doc_id", key], "left_anti").drop(key)

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocoline.llm.joins import free_name
+
 from tocoline.session import work_dir
 
 
@@ -81,14 +83,13 @@ def drop_copies(docs: DataFrame, *, keep: str = "smallest") -> DataFrame:
 
     Of rows that repeat the kept id and its text one stays, whichever comes first.
     """
+    digest = free_name(docs, "digest")
     staying = (
         copy_groups(docs, keep=keep)
         .where("kept")
         .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
         .distinct()
     )
-    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = marked["doc_id"].eqNullSafe(staying["_id"]) & (marked["_digest"] == staying["_digest"])
-    return (
-        marked.join(staying, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
-    )
+    marked = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = marked["doc_id"].eqNullSafe(staying["_id"]) & (marked[digest] == staying["_digest"])
+    return marked.join(staying, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)

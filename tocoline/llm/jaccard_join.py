@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from tocoline.llm.components import components
 from tocoline.llm.joins import join_with_nulls
 from tocoline.llm.shared_keys import bucket_count, characters, shared_keys
-from tocoline.llm.words import groups, mixed, run_hashes, word_hashes
+from tocoline.llm.words import groups, mixed, run_hashes, sliced, word_hashes
 from tocoline.session import work_dir
 
+# Bytes of documents whose shingles are in memory together, about.
+BATCH_BYTES = 16 << 20
 SHINGLE_WORDS = 5
 # Sets are linked if intersection / union is at least this many hundredths.
 SIMILARITY = 80
@@ -132,7 +134,7 @@ def _set_ids(docs: DataFrame) -> DataFrame:
     """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, BATCH_BYTES):
             sets = list(shingle_sets(_texts(batch)))
             rows = [
                 (len(s), int(mixed(s).sum()), int(mixed(s ^ np.uint64(0x5555555555555555)).sum()))
@@ -199,7 +201,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     longs = pa.list_(pa.int64())
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, BATCH_BYTES):
             sets = list(shingle_sets(_texts(batch)))
             yield pa.RecordBatch.from_arrays(
                 [

@@ -14,3 +14,11 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str
         lambda a, b: a & b, (left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys)
     )
     return left.join(renamed, same, how).drop(*(f"_right_{k}" for k in keys))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tocoline.session import work_dir
 
 SLOTS = 4096
+# Parts in which the rows of a slot are numbered.
+SLOT_PARTS = 16
 
 
 def slot_of(*columns: Column, slots: int = SLOTS) -> Column:
@@ -96,31 +98,26 @@ def read_map(spark, path: str, version: int) -> DataFrame:
 def place(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """``records`` (with ``virtual_slot``) with their ``shard`` and ``position`` in it.
 
-    Positions run from 0 without gaps. Rows are numbered inside their virtual slot,
-    by ``order``, and shifted by the rows of the shard's earlier slots, so no task
-    sorts a whole shard.
+    Positions run from 0 without gaps. Rows are numbered inside parts of their virtual
+    slot, by ``order``, and shifted by the rows of the shard's earlier parts, so no task
+    sorts a whole shard, or a slot that one text fills.
     """
-    earlier = (
-        Window.partitionBy("shard")
-        .orderBy("virtual_slot")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    key = ["virtual_slot", "_part"]
+    earlier = Window.partitionBy("shard").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    parted = records.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(SLOT_PARTS)).cast("int"))
     starts = (
-        slot_loads(records)
+        parted.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("rows"))
         .join(slot_map, "virtual_slot")
-        .select(
-            "virtual_slot",
-            "shard",
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"),
-        )
+        .select(*key, "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
     )
-    within = Window.partitionBy("virtual_slot").orderBy(*order)
-    # at most one row per slot
+    within = Window.partitionBy(*key).orderBy(*order)
+    # at most SLOT_PARTS rows per slot
     return (
-        records.withColumn("_row", F.row_number().over(within) - 1)
-        .join(F.broadcast(starts), "virtual_slot")
+        parted.withColumn("_row", F.row_number().over(within) - 1)
+        .join(F.broadcast(starts), key)
         .withColumn("position", (F.col("_start") + F.col("_row")).cast("long"))
-        .drop("_start", "_row")
+        .drop("_start", "_row", "_part")
     )
 
 
@@ -130,9 +127,10 @@ def shard_documents(docs: DataFrame, shards: int, *, slots: int = SLOTS) -> Data
     Returns one row per row of ``docs``: ``doc_id``, ``size`` (UTF-8 bytes of the text
     and 8 for the id), ``text_crc32``, ``law`` ("bytes"), ``shard``, ``slot`` (place in
     the shard, from 0 without gaps) and ``grown_shard`` (null: under this law a new
-    shard takes slots by load). A null text counts as empty. Records are hashed by id
-    and text, so repeated or null ids spread. The slot map is stored in the session's
-    shared folder; no document can be split, so sizes differ by up to one record.
+    shard takes slots by load). A null text counts as empty. Documents are hashed by their
+    text, so equal texts share a shard, and copies can't fall on both sides of a split into
+    training and test shards. The slot map is stored in the session's shared folder. No slot
+    is split: sizes differ by up to the largest group of equal texts, or else one document.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -140,7 +138,8 @@ def shard_documents(docs: DataFrame, shards: int, *, slots: int = SLOTS) -> Data
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-    ).withColumn("virtual_slot", slot_of(F.col("doc_id"), F.col("text_crc32"), slots=slots))
+        slot_of(text, slots=slots).alias("virtual_slot"),
+    )
     loads = {r.virtual_slot: r.bytes for r in slot_loads(records).collect()}  # one per slot
     path = work_dir(spark, "slot-map")
     write_map(spark, path, balanced_map(loads, shards, slots), version=1)

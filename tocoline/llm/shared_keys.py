@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocoline.llm.words import sliced
+
 # Keys sorted together, about, and bytes of documents that settle their keys together.
 BUCKET_KEYS = 600_000
 BATCH_BYTES = 8 << 20
@@ -77,10 +79,8 @@ def shared_keys(
     )
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
-            for start in range(0, batch.num_rows, step):
-                yield settled(batch.slice(start, step))
+        for batch in sliced(batches, BATCH_BYTES):
+            yield settled(batch)
 
     def settled(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, row, indexed = keys_of(batch)
@@ -98,10 +98,9 @@ def shared_keys(
         order = np.lexsort((held, bucket))  # runs of equal ids compress well
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         keys = keys if wide else keys.astype(np.uint32)
-        for b in range(buckets):
+        for b in np.flatnonzero(np.diff(ends)).tolist():
             some = order[ends[b] : ends[b + 1]]
-            if len(some):
-                out.append(packed(b, keys[some], held[some], np.packbits(indexed[some])))
+            out.append(packed(b, keys[some], held[some], np.packbits(indexed[some])))
         return pa.RecordBatch.from_pylist(out, schema)
 
     def match(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,8 @@ GROUP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -48,7 +48,7 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum([1, *(len(t) + 1 for t in texts)])
 
 
-def word_spans(data: np.ndarray, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, outside: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes not marked in ``outside``, which has the first and last."""
     edges = np.flatnonzero(np.diff(outside[data]))  # words begin and end in turn
     return edges[::2] + 1, edges[1::2] + 1
@@ -79,6 +79,14 @@ def span_codes(
     return coded.indices.to_numpy(), coded.dictionary
 
 
+def sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of about ``size`` bytes; a larger row is alone."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Rows of ``batches`` in tables of about ``size`` bytes of ``text``; a longer text is alone."""
     held: list[pa.RecordBatch] = []
