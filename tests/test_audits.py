@@ -378,3 +378,19 @@ def test_channel_signal_loss(spark, odd, world):
     got = {(r.device, r.channel, _utc(r.last_before), _utc(r.first_after))
            for r in monitoring.channel_signal_loss(spark, odd).collect()}
     assert got == expected
+
+
+def test_a_group_resumes_from_its_commits(spark, small, monkeypatch):
+    import json
+
+    asked = {}
+    monkeypatch.setattr(archive, "read_topic", lambda spark, **options: asked.update(options))
+    archive.resume_stream(spark, small, "broker:9092")
+    offsets = json.loads(asked["starting_offsets"])[asked["topic"]]
+    commits = spark.read.parquet(f"{small}/offset_commits.parquet").collect()
+    of_topic = [c for c in commits if c.topic == asked["topic"]]
+    last = {}
+    for c in sorted((c for c in of_topic if c.group_id == "ctg-scorer"), key=lambda c: (c.committed_at, c.committed_offset)):
+        last[str(c.partition)] = c.committed_offset
+    assert asked["bootstrap_servers"] == "broker:9092"
+    assert offsets == {str(c.partition): last.get(str(c.partition), -2) for c in of_topic}

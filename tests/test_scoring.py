@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from tocoline.config import DEFAULT_ROUTES
@@ -19,6 +20,8 @@ class Recorder:
         assert headers["Content-Type"] == "application/json"
         if "boom" in body:
             raise ConnectionError("no route to host")
+        if "list" in body:
+            return 200, "[1]"
         if "busy" in body:
             return 503, '{"error":"busy"}'
         return 200, '{"score":%d,"url":"%s"}' % (len(body), url)
@@ -55,6 +58,31 @@ def test_failures_are_captured_not_raised(spark):
     assert stamped[0]["response"].endswith(',"Prediction_Received_FHR3_Time":%d}' % stamped[0]["answered_ms"])
 
 
+@pytest.mark.parametrize("body,reason", [("boom", "no_answer"), ("busy", "http_error"), ("list", "not_an_object")])
+def test_fail_mode_stops_at_any_unusable_answer(spark, body, reason):
+    fine = SC.score_requests(_routed(spark, [("fhr1", "ok")]), Recorder, on_failure="fail")
+    assert fine.count() == 1
+    with pytest.raises(Exception, match=f"failed answer from http://localhost:5002/: {reason}"):
+        SC.score_requests(_routed(spark, [("fhr1", "ok"), ("fhr2", body)]), Recorder, on_failure="fail").collect()
+
+
+def test_long_arrays_of_decimals_take_linear_time(spark):
+    import time
+
+    seconds = []
+    for n in (4_000, 4_000, 32_000):  # the first run warms up
+        numbers = ",".join(f"{i}.9999999999999998e23" for i in range(1, n + 1))
+        rows = [(1, "fhr1", 200, '{"a":[%s,"x,9.9999999999999998E23"]}' % numbers, 3)]
+        df = spark.createDataFrame(rows, "reply_id long, channel string, status int, body string, answered_ms long")
+        start = time.monotonic()
+        text = P.stamp_responses(df, DEFAULT_ROUTES).first()["response"]
+        seconds.append(time.monotonic() - start)
+        written, _, rest = text.removeprefix('{"a":[').partition(',"')
+        assert written.startswith("2.0E23,") and rest.startswith('x,9.9999999999999998E23"],')
+        assert [float(w) for w in written.split(",")] == [float(n) for n in numbers.split(",")]
+    assert seconds[2] < 30 * max(seconds[1], 0.2)
+
+
 def test_answer_stamp_replaces_an_existing_key_in_place(spark):
     # Made-up answers of a service.
     rows = [

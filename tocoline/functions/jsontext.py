@@ -33,6 +33,8 @@ _channels_sql = ", ".join(f"'{c}'" for c in CHANNEL_CODES)
 
 # Tokens of compact JSON text: keys with their colon, strings, brackets, other values.
 _TOKENS = r'"(?:[^"\\]|\\.)*+":?|[{}\[\]]|[^{}\[\],:"]+'
+# Values of an array that holds no other array and no object.
+_VALUES = r'"(?:[^"\\]|\\.)*+"|[^\[\],"]+'
 # Decimals that Java may print with more digits than they need.
 _LONG_DECIMAL = r"[0-9]\.[0-9]{15,}E"
 
@@ -45,17 +47,20 @@ def key_json_sql(key: str) -> str:
 def json_text_sql(raw: str, leaf: str) -> str:
     """SQL for the JSON text of one value, from its STRING read and VARIANT read.
 
-    Values that hold objects or long decimals are written anew by
-    :func:`settled_sql`; others keep the text ``from_json`` gives.
+    Values that hold objects or long decimals are written anew, a plain array value by
+    value and others by :func:`settled_sql`; the rest keep the text ``from_json`` gives.
     """
     unsettled = (
         f"(substr({raw}, 1, 1) IN ('{{', '[') AND contains({raw}, '{{')) "
         f"OR (contains({raw}, 'E') AND {raw} RLIKE r'{_LONG_DECIMAL}')"
     )
+    plain = f"left({raw}, 1) = '[' AND NOT contains({raw}, '{{') AND NOT contains(substr({raw}, 2), '[')"
+    values = f"transform(regexp_extract_all({raw}, r'{_VALUES}', 0), pv -> {shortest_decimal_sql('pv')})"
     return (
         f"CASE WHEN {leaf} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN is_variant_null({leaf}) THEN 'null' "
         f"WHEN schema_of_variant({leaf}) = 'STRING' THEN to_json({leaf}) "
+        f"WHEN ({unsettled}) AND {plain} THEN concat('[', array_join({values}, ','), ']') "
         f"WHEN {unsettled} THEN {settled_sql(raw)} ELSE {raw} END"
     )
 

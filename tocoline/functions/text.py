@@ -31,8 +31,3 @@ def replacements_inserted(binary: Column) -> Column:
     decoded = _count(decode_utf8(binary), REPLACEMENT)
     genuine = _count(F.decode(binary, "ISO-8859-1"), _REPLACEMENT_AS_LATIN1)
     return (decoded - genuine).cast("int")
-
-
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp, truncated."""
-    return F.unix_millis(ts)

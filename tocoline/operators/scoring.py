@@ -17,8 +17,11 @@ from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tocoline.operators.replies import failure_reason
+
 # A transport posts one body: (url, body, headers) -> (status, text).
 Transport = Callable[[str, str, dict], tuple]
 HEADERS = {"Content-Type": "application/json"}
@@ -83,9 +86,9 @@ def score_requests(
 ) -> DataFrame:
     """Add ``status``, ``body``, ``sent_ms`` and ``answered_ms`` by posting each payload.
 
-    A connection failure gives NULL status, body and answer time, or with
-    ``on_failure="fail"`` fails the task, as does an answer with an error status. Errors
-    of the transport's own code always surface. The load on the
+    A connection failure gives NULL status, body and answer time. With
+    ``on_failure="fail"`` it fails the task, as does an error status or a body that is not
+    a JSON object. Errors of the transport's own code always surface. The load on the
     services is bounded by the number of tasks times ``max_in_flight``.
     ``transport_factory`` must be importable on executors (ship the package with
     ``addPyFile`` or as a wheel).
@@ -108,11 +111,7 @@ def score_requests(
             try:
                 status, text = transport(target, body, dict(headers))
             except (OSError, HTTPException):
-                if on_failure == "fail":
-                    raise
                 return None, None, sent, None
-            if on_failure == "fail" and not 200 <= status < 300:
-                raise RuntimeError(f"{target} answered with status {status}")
             return status, text, sent, clock.time_ns() // 1_000_000
 
         try:
@@ -133,4 +132,9 @@ def score_requests(
             if close is not None:
                 close()
 
-    return routed.mapInPandas(run, schema)
+    scored = routed.mapInPandas(run, schema)
+    if on_failure == "record":
+        return scored
+    reason = failure_reason(F.col("status"), F.col("body"))
+    stop = F.raise_error(F.concat(F.lit("failed answer from "), F.col(url), F.lit(": "), reason))
+    return scored.where(F.when(reason.isNull(), F.lit(True)).otherwise(stop.cast("boolean")))

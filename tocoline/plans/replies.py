@@ -43,12 +43,13 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def log_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the result lines to a text sink (one line per row) and return them.
 
-    The lines depend only on the recorded replies, so the returned rows equal
-    the written text. ``output`` defaults to a fresh folder under the session's
-    work folder.
+    Answers are rendered once: the rows are written, and the text is made from them.
+    ``output`` defaults to a fresh folder under the session's work folder.
     """
-    lines = log_lines(spark, folder)
-    write_log_lines(lines, output or work_dir(spark, "result-lines") + "/lines")
+    work = work_dir(spark, "result-lines")
+    log_lines(spark, folder).write.parquet(f"{work}/rows")
+    lines = spark.read.parquet(f"{work}/rows")
+    write_log_lines(lines, output or f"{work}/lines")
     return lines
 
 
