@@ -120,7 +120,10 @@ def find_passages(
 
     def of_part(n: int) -> Column:
         # shingles that start in the part itself
-        return _shingles(F.slice("near", F.col("at") - F.col("first") + 1, PART_WORDS + n - 1), n)
+        low = F.col("at") - F.col("first") + 1
+        high = F.least(low + PART_WORDS - 1, F.size("near") - n + 1)
+        hashes = F.transform(F.sequence(low, high), lambda i: F.xxhash64(F.slice("near", i, n)))
+        return F.when(high >= low, hashes).otherwise(F.array().cast("array<bigint>"))
 
     frequency = (
         joined(placed(texts, [], lambda n: _shingles(F.col("text_words"), n)), parts.select("size", "shingle").distinct())
