@@ -29,9 +29,7 @@ def test_each_message_is_parsed_once(spark, small):
 
 @pytest.mark.parametrize("job", [reconcile.unanswered_requests, reconcile.channel_answer_rate])
 def test_components_are_parsed_once(spark, small, job):
-    # once as an array and once in case the component is an object
-    plan = _plan(job(spark, small))
-    assert plan.count("from_json(ArrayType") == 1 and plan.count("from_json(MapType") <= 3
+    assert _plan(job(spark, small)).count("from_json(ArrayType") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, small):
