@@ -36,7 +36,7 @@ REQUEST_KEY = ["topic", "partition", "offset", "channel"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "error", "value"]
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def with_trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -44,7 +44,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _start(writer, name: str | None):
+def start(writer, name: str | None):
     if name:
         writer = writer.queryName(name)
     return writer.start()
@@ -60,7 +60,7 @@ def requests_of_checked(checked: DataFrame, on_error: str, clock: Column | None
     return M.build_requests(M.split_channels(M.stamp_received(parsed, clock)))
 
 
-def _batch_folder(table: str, stream: str, batch_id: int) -> str:
+def batch_folder(table: str, stream: str, batch_id: int) -> str:
     """Where a micro-batch's rows go: apart from those of other streams."""
     return f"{table}/stream={stream}/batch={batch_id}"
 
@@ -88,7 +88,7 @@ def stream_requests_to_table(
         writer = out.writeStream.format("parquet").option("path", table).option(
             "checkpointLocation", checkpoint
         ).outputMode("append")
-        return _start(_trigger(writer, available_now, interval), name)
+        return start(with_trigger(writer, available_now, interval), name)
     if on_error != "quarantine" or quarantine is None:
         raise ValueError("quarantine mode needs a quarantine folder")
 
@@ -98,15 +98,15 @@ def stream_requests_to_table(
         try:
             requests_of_checked(batch, "quarantine").select(*REQUEST_COLUMNS).write.mode(
                 "overwrite"
-            ).parquet(_batch_folder(table, stream, batch_id))
+            ).parquet(batch_folder(table, stream, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(quarantine, stream, batch_id)
+                batch_folder(quarantine, stream, batch_id)
             )
         finally:
             batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
 
 
 def quarantine_bad_messages(
@@ -133,9 +133,9 @@ def quarantine_bad_messages(
             stamped = M.stamp_received(good)
             stamped.select(
                 "topic", "partition", "offset", "timestamp", "start_time", "component", "kafka_receive_time"
-            ).write.mode("overwrite").parquet(_batch_folder(accepted, stream, batch_id))
+            ).write.mode("overwrite").parquet(batch_folder(accepted, stream, batch_id))
             M.rejected(batch).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(quarantine, stream, batch_id)
+                batch_folder(quarantine, stream, batch_id)
             )
         finally:
             batch.unpersist()
@@ -143,7 +143,7 @@ def quarantine_bad_messages(
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
 
 
 def requests_per_minute(
@@ -180,7 +180,7 @@ def requests_per_minute(
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
 
 
 def _newest_count(df: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def device_session_buckets(
         TB.merge_versioned(spark, table, summary, batch_id, SS.merge_buckets, stream)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
 
 
 LATEST_STATE_ORDER = ["last_seen", "partition", "offset"]
@@ -276,7 +276,7 @@ def device_latest_state(
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
 
 
 def upsert_scoring_requests_batch(spark: SparkSession, table: str, requests: DataFrame) -> None:
@@ -349,10 +349,10 @@ def score_monitor_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stream = TB.stream_id(spark, checkpoint)
-        written = _batch_folder(f"{posts}/requests", stream, batch_id)
+        written = batch_folder(f"{posts}/requests", stream, batch_id)
         if not path_exists(spark, f"{written}/_SUCCESS"):
-            write_requests(batch, written, _batch_folder(quarantine or "", stream, batch_id))
-        log = _batch_folder(f"{posts}/log", stream, batch_id)
+            write_requests(batch, written, batch_folder(quarantine or "", stream, batch_id))
+        log = batch_folder(f"{posts}/log", stream, batch_id)
         scored = PO.score_with_log(
             spark.read.parquet(written), log, partial(PO.HttpPost, factory), max_posts, max_in_flight, again=True
         )
@@ -360,11 +360,11 @@ def score_monitor_stream(
         stops = P.stopping_points(outcomes).collect() if on_failure == "stop" else []
         if stops:  # at most one row for each partition of the topic
             outcomes = P.until_failure(outcomes, spark.createDataFrame(stops))
-        target = _batch_folder(results, stream, batch_id)
+        target = batch_folder(results, stream, batch_id)
         outcomes.write.mode("overwrite").partitionBy("channel").parquet(target)
         answered = spark.read.schema(outcomes.schema).parquet(target).where("outcome = 'answered'")
         P.log_results(answered, enabled).select("line").write.mode("overwrite").text(
-            _batch_folder(lines, stream, batch_id)
+            batch_folder(lines, stream, batch_id)
         )
         if stops:
             places = "; ".join(f"{s.topic}/{s.partition}/{s.offset} {s.channel}: {s.outcome}" for s in stops)
@@ -373,4 +373,4 @@ def score_monitor_stream(
     writer = checked_stream(records).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
-    return _start(_trigger(writer, available_now, interval), name)
+    return start(with_trigger(writer, available_now, interval), name)
