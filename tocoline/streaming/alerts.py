@@ -19,6 +19,7 @@ from tocoline.operators import reconcile as X
 from tocoline.operators import replies as P
 from tocoline.operators import runs as RU
 from tocoline.session import checkpoint_root, path_exists
+from tocoline.streaming import tables as TB
 
 BUCKETS = 16
 _KEYS = ["device", "channel"]
@@ -45,10 +46,10 @@ def _latest(answers: DataFrame) -> DataFrame:
     return answers.groupBy(*P.REQUEST_KEY).agg(best.alias("a")).select(*P.REQUEST_KEY, "a.*")
 
 
-def _replace(rows: DataFrame, table: str) -> None:
+def _replace(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Write the days and buckets that ``rows`` has in place of those of ``table``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*_LAYOUT).parquet(table)
+    # few files a bucket; a bucket that one device fills is split
+    TB.replace_parts(spark, table, rows.hint("rebalance", *_LAYOUT), _LAYOUT)
 
 
 def watch_scores(
@@ -74,6 +75,8 @@ def watch_scores(
     joined = _requests(records).join(answers, P.REQUEST_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        for part in ("answers", "pieces"):
+            TB.finish_replacing(spark, f"{table}/{part}", _LAYOUT)
         batch = batch.persist()
         try:
             touched = batch.select(*_LAYOUT).distinct()
@@ -85,11 +88,12 @@ def watch_scores(
             merged = _latest(known).checkpoint()  # the table's files are about to be replaced
         finally:
             batch.unpersist()
-        _replace(merged, f"{table}/answers")
+        _replace(spark, merged, f"{table}/answers")
         scored = merged.where(F.col("score").isNotNull()).withColumn("minute", F.date_trunc("minute", "timestamp"))
         keys = [*_KEYS, *_LAYOUT]
         marked = RU.in_pieces(scored, keys, "minute", _ORDER, F.col("score") < min_score)
-        _replace(RU.pieces_of_runs(marked, keys, "minute", _ORDER, F.col("score")), f"{table}/pieces")
+        pieces = RU.pieces_of_runs(marked, keys, "minute", _ORDER, F.col("score"))
+        _replace(spark, pieces, f"{table}/pieces")
 
     writer = joined.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     if available_now:
