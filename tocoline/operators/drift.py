@@ -32,7 +32,7 @@ def daily_values(checked: DataFrame, replies: DataFrame) -> DataFrame:
         *P.REQUEST_KEY, "answered_ms", "reply_id", F.when(score.between(0, 99), score.cast("double")).alias("score")
     )
     latest = F.max_by("score", F.struct("answered_ms", "reply_id")).alias("score")
-    scored = A.first_copies(pairs, "channel").join(answers.groupBy(*P.REQUEST_KEY).agg(latest), P.REQUEST_KEY, "left")
+    scored = A.first_copies(pairs, "channel").join(answers.groupBy(*P.REQUEST_KEY).agg(latest).hint("merge"), P.REQUEST_KEY, "left")
     measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in ("hr", "uterine", "score")])
     return scored.select("channel", "day", F.inline(measures)).where(F.col("x").isNotNull())
 
