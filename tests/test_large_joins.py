@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from tocoline.plans import outcomes
+from tocoline.plans import outcomes, reconcile
 
 
 @pytest.mark.parametrize(
     "job",
     [
         outcomes.daily_drift,
+        reconcile.end_to_end_latency,
     ],
 )
 def test_requests_are_not_sent_through_the_driver(spark, small, job):
