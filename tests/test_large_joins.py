@@ -13,6 +13,7 @@ from tocoline.plans import outcomes, reconcile
         outcomes.daily_drift,
         reconcile.end_to_end_latency,
         reconcile.orphan_replies,
+        reconcile.replayed_results,
     ],
 )
 def test_requests_are_not_sent_through_the_driver(spark, small, job):
