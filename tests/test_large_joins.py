@@ -14,6 +14,7 @@ from tocoline.plans import outcomes, reconcile
         reconcile.end_to_end_latency,
         reconcile.orphan_replies,
         reconcile.replayed_results,
+        outcomes.scoring_outages,
     ],
 )
 def test_requests_are_not_sent_through_the_driver(spark, small, job):

@@ -37,7 +37,7 @@ def scoring_outages(replies: DataFrame, min_failures: int = 2, block_ms: int = B
     )
     requests = failed.select("endpoint", "run", *P.REQUEST_KEY).distinct()
     answered = posts.where(F.col("reason").isNull()).select(*P.REQUEST_KEY).distinct()
-    left = requests.join(answered.withColumn("answered", F.lit(1)), P.REQUEST_KEY, "left")
+    left = requests.join(answered.withColumn("answered", F.lit(1)).hint("merge"), P.REQUEST_KEY, "left")
     counts = left.groupBy("endpoint", "run").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("answered").isNull()).alias("unanswered")
     )
