@@ -32,6 +32,13 @@ def test_components_are_parsed_once(spark, small, job):
     assert _plan(job(spark, small)).count("from_json(ArrayType") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [scoring.explode_components, scoring.filter_complete, scoring.channel_pairs_fhr1]
+)
+def test_components_are_read_once_for_filters_too(spark, small, job):
+    assert _plan(job(spark, small)).count("from_json(ArrayType") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(scoring.validate_messages(spark, small))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
