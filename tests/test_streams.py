@@ -238,3 +238,21 @@ def test_fail_mode_stops_the_stream(spark, odd, tmp_path):
     )
     with pytest.raises(Exception, match="rejected message"):
         SJ.run_until_done(query)
+
+
+def test_alerts_keep_no_streaming_state_and_read_in_parallel(spark, small, tmp_path):
+    from tocoline.plans import streams
+    from tocoline.streaming import alerts as AL
+
+    started = []
+
+    def start(records, replies, checkpoint):
+        started.append(AL.watch_scores(records, replies, f"{tmp_path}/scores", checkpoint, available_now=True))
+        return started[-1]
+
+    streams.replay_records_and_replies(spark, small, start, str(tmp_path))
+    progress = [p for query in started for p in query.recentProgress]
+    assert progress and not any(p["stateOperators"] for p in progress)
+    cores = spark.sparkContext.defaultParallelism
+    assert len(spark.read.parquet(f"{tmp_path}/records").inputFiles()) > 2 * cores
+    assert AL.sustained_score_alerts(spark, f"{tmp_path}/scores", 1).count() > 0
